@@ -70,6 +70,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 1e15:
+            # Integer columns with NULLs come back from pandas as floats.
+            return int(v)
         return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9e}")
     if hasattr(v, "tolist"):
         v = v.tolist()
