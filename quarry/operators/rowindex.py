@@ -73,3 +73,34 @@ def global_row_index(
         .withColumn(out, F.col("_off") + F.col("_loc"))
         .drop("_mid", "_pid", "_loc", "_off")
     )
+
+
+def carry_forward(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    value_col: str,
+    out: str,
+    block: int = 1 << 16,
+) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value_col`` at or before each row of its group, in
+    ``order_col`` order (a forward fill).
+
+    Like :func:`number_within_groups`, rows are cut into blocks of ``block`` consecutive order
+    values. Each block fills locally; the value a block inherits is the last value of the
+    nearest earlier block that has one, found on the small table of one row per block.
+    """
+    keys = list(group_cols)
+    d = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block)))
+    local = Window.partitionBy(*keys, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    filled = d.withColumn("_loc", F.last(value_col, ignorenulls=True).over(local))
+    ends = d.groupBy(*keys, "_blk").agg(
+        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col(order_col))).alias("_end")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, "_blk", F.last("_end", ignorenulls=True).over(earlier).alias("_in"))
+    return (
+        filled.join(carried, [*keys, "_blk"])
+        .withColumn(out, F.coalesce(F.col("_loc"), F.col("_in")))
+        .drop("_blk", "_loc", "_in")
+    )
