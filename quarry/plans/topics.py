@@ -9,8 +9,6 @@ its checkpoints.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,53 +212,6 @@ def topic_replay_archive_job(
     return spark.read.parquet(f"{root}/archive")
 
 
-CHANGE_FEED_CUTOFF = datetime.datetime(2024, 1, 1)
-FEED_COLUMNS = ("id", "title", "author", "created", "num", "action")
-
-
-def poll_new_rows(table: DataFrame, mark: int | None) -> DataFrame:
-    """Rows with an id above the published mark (all rows when nothing is published yet)."""
-    return table if mark is None else table.where(F.col("id") > F.lit(mark))
-
-
-def publish_rows(rows: DataFrame, topic: str, folder: str) -> None:
-    rows.select(
-        F.lit(topic).alias("topic"), F.encode(F.col("id").cast("string"), "UTF-8").alias("key"),
-        F.encode(F.to_json(F.struct(*FEED_COLUMNS)), "UTF-8").alias("value"),
-    ).write.mode("append").parquet(folder)
-
-
-def read_mark(spark: SparkSession, folder: str) -> int | None:
-    try:
-        return spark.read.parquet(folder).agg(F.max("mark")).first()[0]
-    except Exception:
-        return None
-
-
-def table_change_feed_job(spark: SparkSession, data_dir: str, out: str | None = None, table: str = "import_source") -> DataFrame:
-    """Load the table in two batches (before and from 2024-01-01), poll after each batch and
-    publish new rows as JSON to ``db-<table>``; the published mark is stored beside the feed."""
-    root = out or shared_folder(spark, "change-feed")
-    source = read_table(spark, data_dir, table)
-    db = f"{root}/database/{table}"
-    feed = f"{root}/feed"
-    marks = f"{root}/marks"
-    topic = f"db-{table}"
-    batches = [source.where(F.col("created") < F.lit(CHANGE_FEED_CUTOFF)), source.where(F.col("created") >= F.lit(CHANGE_FEED_CUTOFF))]
-    for i, batch in enumerate(batches):
-        batch.write.mode("overwrite" if i == 0 else "append").parquet(db)
-        for _ in range(2):  # the second poll finds nothing new and publishes nothing
-            mark = read_mark(spark, marks)
-            fresh = poll_new_rows(spark.read.parquet(db), mark).cache()
-            top = fresh.agg(F.max("id")).first()[0]
-            if top is not None:
-                publish_rows(fresh, topic, feed)
-                spark.createDataFrame([(int(top),)], "mark bigint").write.mode("append").parquet(marks)
-            fresh.unpersist()
-    m = F.from_json(utf8("value"), "id bigint, title string, author string, created timestamp_ntz, num int, action int")
-    return spark.read.parquet(feed).select("topic", m.alias("m")).select("topic", "m.*")
-
-
 # Reference SQL (DuckDB) for the jobs above, over views named like the tables.
 _OBJ = "json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'"
 
@@ -316,7 +267,3 @@ FROM topic_log GROUP BY 1, 2
 """
 
 TOPIC_REPLAY_ARCHIVE_SQL = 'SELECT key, value, topic, "partition", "offset", timestamp FROM topic_log'
-
-TABLE_CHANGE_FEED_SQL = """
-SELECT 'db-import_source' AS topic, id, title, author, created, num, action FROM import_source
-"""

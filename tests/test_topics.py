@@ -19,7 +19,6 @@ CASES = [
     (T.account_state_compaction_job, T.ACCOUNT_STATE_COMPACTION_SQL),
     (T.topic_partition_stats_job, T.TOPIC_PARTITION_STATS_SQL),
     (T.topic_replay_archive_job, T.TOPIC_REPLAY_ARCHIVE_SQL),
-    (T.table_change_feed_job, T.TABLE_CHANGE_FEED_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
