@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33
 
 
@@ -54,7 +56,8 @@ def global_row_index(
     ``order`` must be a total order (append a unique key as the last tie-breaker) so the
     numbering is repeatable. The rows are range-partitioned and sorted, each partition is
     counted, and the partition offsets (one row per partition, so their size is bounded by
-    the partition count) are broadcast back. No task ever holds more than one range.
+    the partition count) are broadcast back. No task ever holds more than one range. The
+    numbered rows are checkpointed once, so both uses see the same layout.
     """
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
@@ -65,6 +68,11 @@ def global_row_index(
         F.shiftright(F.col("_mid"), _LOCAL_BITS).alias("_pid"),
         F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_loc"),
     )
+    # Range bounds come from a sample and the ids from the task layout, so the tagged rows
+    # are materialised once in the shared checkpoint folder: the counts and the rows they
+    # offset must come from the same evaluation (and a lost executor cannot re-sample them).
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
