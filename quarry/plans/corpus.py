@@ -10,7 +10,9 @@ tokens, never a single-partition window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.rowindex import global_row_index
@@ -268,3 +270,94 @@ SELECT field, CAST(value AS INTEGER) AS value, CAST(row_number() OVER (PARTITION
   rows, rows / sum(rows) OVER (PARTITION BY field) AS share
 FROM q
 """
+
+
+def token_count(text: Column) -> Column:
+    """Number of word tokens in ``text`` (0 for NULL)."""
+    return F.coalesce(F.size(F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)), F.lit(0))
+
+
+def pair_length_filter_job(spark: SparkSession, data_dir: str, max_src: int = 1024, max_tgt: int = 1024) -> DataFrame:
+    pairs, _ = turn_pairs(read_table(spark, data_dir, "conversations"))
+    sized = pairs.select(
+        "conv_id", "pair_no", (token_count(F.col("source")) + 1).cast("int").alias("src_len"),
+        (token_count(F.col("target")) + 1).cast("int").alias("tgt_len"),
+    ).where((F.col("src_len") <= max_src) & (F.col("tgt_len") <= max_tgt))
+    ordered = global_row_index(sized, ["src_len", "tgt_len", "conv_id", "pair_no"], out="_i")
+    return ordered.select("conv_id", "pair_no", "src_len", "tgt_len", (F.col("_i") + 1).cast("bigint").alias("order"))
+
+
+def _ngrams(tokens: Column, n: int) -> Column:
+    return F.when(
+        F.size(tokens) >= n,
+        F.transform(F.sequence(F.lit(1), F.size(tokens) - n + 1), lambda i: F.array_join(F.slice(tokens, i, n), " ")),
+    ).otherwise(F.array().cast("array<string>"))
+
+
+def corpus_bleu(pairs: DataFrame, order: int = 4, smooth: bool = False) -> DataFrame:
+    """Corpus BLEU from clipped n-gram matches summed over all pairs, as one row.
+
+    N-grams are exploded and counted per pair with grouped aggregates, so the work spreads
+    over the pairs; only the final sums meet in one place.
+    """
+    toks = pairs.select(
+        "conv_id", "pair_no",
+        F.regexp_extract_all(F.lower(F.coalesce(F.col("source"), F.lit(""))), F.lit(WORD_PATTERN), 0).alias("hyp"),
+        F.regexp_extract_all(F.lower(F.coalesce(F.col("target"), F.lit(""))), F.lit(WORD_PATTERN), 0).alias("ref"),
+    )
+    keys = ["conv_id", "pair_no", "n", "gram"]
+    counts = []
+    for side in ("hyp", "ref"):
+        grams = toks.select(
+            "conv_id", "pair_no",
+            F.explode(F.array(*[F.struct(F.lit(n).alias("n"), _ngrams(F.col(side), n).alias("g")) for n in range(1, order + 1)])).alias("x"),
+        ).select("conv_id", "pair_no", F.col("x.n").alias("n"), F.explode("x.g").alias("gram"))
+        counts.append(grams.groupBy(*keys).agg(F.count(F.lit(1)).alias(side)))
+    matched = counts[0].join(counts[1], keys, "left").groupBy("n").agg(
+        F.sum(F.least(F.col("hyp"), F.coalesce(F.col("ref"), F.lit(0)))).alias("m"), F.sum("hyp").alias("t")
+    )
+    lens = toks.agg(F.sum(F.size("hyp")).cast("bigint").alias("sys_len"), F.sum(F.size("ref")).cast("bigint").alias("ref_len"))
+    rows = {r["n"]: (r["m"] or 0, r["t"] or 0) for r in matched.collect()}
+    # ``matched`` holds one row per n-gram order (at most ``order`` rows), read on the driver.
+    lr = lens.first()
+    p = []
+    for n in range(1, order + 1):
+        m, t = rows.get(n, (0, 0))
+        if smooth and n >= 2:
+            m, t = m + 1, t + 1
+        p.append(m / t if t else 0.0)
+    c, r = lr["sys_len"] or 0, lr["ref_len"] or 0
+    brevity = 1.0 if c >= r else (math.exp(1 - r / c) if c > 0 else 0.0)
+    bleu = 0.0 if min(p) <= 0 else 100.0 * brevity * math.exp(sum(math.log(x) for x in p) / order)
+    spark = pairs.sparkSession
+    cols = ", ".join(f"p{n} double" for n in range(1, order + 1))
+    return spark.createDataFrame([(bleu, *p, brevity, c, r)], f"bleu double, {cols}, brevity double, sys_len bigint, ref_len bigint")
+
+
+def corpus_bleu_job(spark: SparkSession, data_dir: str, order: int = 4, smooth: bool = False) -> DataFrame:
+    pairs, _ = turn_pairs(read_table(spark, data_dir, "conversations"))
+    return corpus_bleu(pairs, order, smooth)
+
+
+def prefix_examples_job(spark: SparkSession, data_dir: str, max_len: int = 20) -> DataFrame:
+    """Leading prefixes of each encoded document (eos removed), left-padded with 0."""
+    enc = encode_job(spark, data_dir)
+    seq = enc.select("doc_id", F.slice("ids", 1, F.size("ids") - 1).alias("seq"))
+    top = F.least(F.size("seq"), F.lit(max_len))
+    k = seq.where(F.size("seq") >= 2).select("doc_id", "seq", F.explode(F.sequence(F.lit(2), top)).alias("k"))
+    inputs = F.concat(F.array_repeat(F.lit(0), F.lit(max_len) - F.col("k")), F.slice("seq", F.lit(1), F.col("k") - 1))
+    return k.select("doc_id", F.col("k").cast("int").alias("prefix_len"), inputs.alias("inputs"), F.element_at("seq", F.col("k")).alias("label"))
+
+
+PAIR_LENGTH_FILTER_SQL = r"""
+WITH t AS (SELECT *, row_number() OVER (PARTITION BY conv_id, role ORDER BY turn NULLS FIRST, text NULLS FIRST) AS i
+           FROM conversations WHERE role IN ('user', 'assistant')),
+c AS (SELECT conv_id FROM t GROUP BY conv_id HAVING count(*) FILTER (WHERE role = 'user') = count(*) FILTER (WHERE role = 'assistant')),
+p AS (SELECT u.conv_id, CAST(u.i AS INTEGER) AS pair_no,
+        CAST(len(regexp_extract_all(lower(coalesce(u.text, '')), '[\p{L}\p{M}\p{Nd}]+')) + 1 AS INTEGER) AS src_len,
+        CAST(len(regexp_extract_all(lower(coalesce(a.text, '')), '[\p{L}\p{M}\p{Nd}]+')) + 1 AS INTEGER) AS tgt_len
+      FROM t u JOIN t a ON u.conv_id = a.conv_id AND u.i = a.i AND u.role = 'user' AND a.role = 'assistant'
+      WHERE u.conv_id IN (SELECT conv_id FROM c))
+SELECT conv_id, pair_no, src_len, tgt_len, row_number() OVER (ORDER BY src_len, tgt_len, conv_id, pair_no) AS "order"
+FROM p WHERE src_len <= 1024 AND tgt_len <= 1024
+"""
