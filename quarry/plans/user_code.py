@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 QUAL_KEYS = ("product", "qual", "variant", "test")
@@ -58,6 +59,8 @@ def group_reduce(df: DataFrame, keys: Sequence[str], sort_by: Sequence[str], red
     """Call ``reducer`` once per key group with the group's rows sorted by ``sort_by`` and
     union what it returns. A group is one pandas frame, so groups must fit a task's memory."""
 
+    ship_package(df.sparkSession)
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return reducer(pdf.sort_values(list(sort_by), kind="stable", na_position="first").reset_index(drop=True))
 
@@ -84,6 +87,7 @@ def group_reduce_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Apply ``fn`` to each Arrow batch (a pandas frame) of ``df``."""
+    ship_package(df.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

@@ -50,3 +50,42 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared root when it is not set yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers that run pandas functions.
+
+    Where the package is installed on every executor this is a no-op in effect; otherwise a
+    zip of the package is written once per session to the shared folder and added with
+    ``addPyFile``, so workers on any machine can import it.
+    """
+    import os
+    import zipfile
+
+    if spark.conf.get("spark.quarry.shippedPackage", "false") == "true":
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = shared_folder(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    remote = "://" in local
+    if remote:
+        import tempfile
+
+        # Built beside the driver, then copied to the shared folder with Hadoop's file system.
+        local = tempfile.mkdtemp(prefix="quarry-pyfiles-")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "quarry.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.join("quarry", os.path.relpath(full, root)))
+    if remote:
+        jvm = spark.sparkContext._jvm
+        dest = jvm.org.apache.hadoop.fs.Path(f"{target}/quarry.zip")
+        fs = dest.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(archive), dest)
+        archive = f"{target}/quarry.zip"
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("spark.quarry.shippedPackage", "true")
