@@ -150,3 +150,25 @@ SELECT vec_id, label, list_transform(ex, lambda x: x / list_sum(ex)) AS probs, p
   ex[predicted + 1] / list_sum(ex) AS confidence
 FROM e
 """
+
+
+def normalize_rows(v: Column, channel_means: Sequence[float] | None = None) -> tuple[Column, Column, Column]:
+    """(divided by 255, centred on the row mean or on per-channel means, min-max scaled)."""
+    x = F.transform(v, lambda e: e.cast("double"))
+    divided = F.transform(x, lambda e: e / F.lit(255.0))
+    if channel_means:
+        means = F.array(*[F.lit(float(m)) for m in channel_means])
+        k = len(channel_means)
+        centered = F.transform(x, lambda e, i: e - F.element_at(means, F.pmod(i, F.lit(k)) + 1))
+    else:
+        mean = F.aggregate(x, F.lit(0.0), lambda a, e: a + e) / F.size(x)
+        centered = F.transform(x, lambda e: e - mean)
+    lo, hi = F.array_min(x), F.array_max(x)
+    minmax = F.transform(x, lambda e: F.when(hi == lo, F.lit(0.0)).otherwise((e - lo) / (hi - lo)))
+    return divided, centered, minmax
+
+
+def image_normalize_job(spark: SparkSession, data_dir: str, channel_means: Sequence[float] | None = None) -> DataFrame:
+    emb = read_table(spark, data_dir, "embeddings")
+    d, c, m = normalize_rows(F.col("embedding"), channel_means)
+    return emb.select("vec_id", d.alias("divided"), c.alias("centered"), m.alias("minmax"))

@@ -122,3 +122,18 @@ def test_prefix_examples_match_python(spark, sf001):
             want.add((d, k, tuple([0] * (20 - k) + s[: k - 1]), s[k - 1]))
     got = {(r["doc_id"], r["prefix_len"], tuple(r["inputs"]), r["label"]) for r in C.prefix_examples_job(spark, sf001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_image_normalize_matches_python(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    rows = duck(data).execute("SELECT vec_id, embedding FROM embeddings").fetchall()
+    got = {r["vec_id"]: (r["divided"], r["centered"], r["minmax"]) for r in E.image_normalize_job(spark, data).collect()}
+    for vec_id, v in rows:
+        if v is None or any(x is None for x in v):
+            continue
+        mean = sum(v) / len(v) if v else 0.0
+        lo, hi = (min(v), max(v)) if v else (0.0, 0.0)
+        want = ([x / 255.0 for x in v], [x - mean for x in v], [0.0 if hi == lo else (x - lo) / (hi - lo) for x in v])
+        for ga, wa in zip(got[vec_id], want):
+            assert len(ga) == len(wa) and all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(ga, wa))
