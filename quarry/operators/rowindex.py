@@ -33,15 +33,20 @@ def number_within_groups(
     """
     keys = list(group_cols)
     d = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block)))
-    counts = d.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    local = Window.partitionBy(*keys, "_blk")
+    # Row numbers and block sizes come from one window over the same partitioning, so the
+    # input is scanned once and the per-block totals reuse that exchange.
+    numbered = d.select(
+        "*", F.row_number().over(local.orderBy(order_col)).alias("_rn"), F.count(F.lit(1)).over(local).alias("_n")
+    )
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = Window.partitionBy(*keys, "_blk").orderBy(order_col)
-    numbered = d.withColumn("_rn", F.row_number().over(local))
+    offsets = numbered.where(F.col("_rn") == 1).select(
+        *keys, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+    )
     return (
         numbered.join(offsets, [*keys, "_blk"])
         .withColumn(out, (F.col("_off") + F.col("_rn") - 1).cast("int"))
-        .drop("_blk", "_rn", "_off")
+        .drop("_blk", "_rn", "_n", "_off")
     )
 
 
