@@ -23,13 +23,15 @@ SECOND_CHANNEL_MARKER = "X2"
 
 
 def sample_field(line_col: str = "line"):
-    """The second whitespace field of a capture line as a finite double, else NULL."""
-    trimmed = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
-    fields = F.split(trimmed, r"[ \t]+")
-    second = F.get(fields, 1)
+    """The second whitespace field of a capture line as a finite double, else NULL.
+
+    One regular-expression extraction finds the field (fields are separated by spaces or
+    tabs, lines may be padded), so the parse stays cheap even where the optimizer copies it
+    into a pushed-down filter.
+    """
+    second = F.regexp_extract(F.col(line_col), r"^\s*\S+[ \t]+(\S+)", 1)
     parsed = F.when(second.rlike(DECIMAL_PATTERN), second.try_cast("double"))
-    finite = parsed.isNotNull() & ~F.isnan(parsed) & (F.abs(parsed) < F.lit(float("inf")))
-    return F.when(finite, parsed)
+    return F.when(F.abs(parsed) < F.lit(float("inf")), parsed)
 
 
 def parse_capture_lines(lines: DataFrame, marker: str = SECOND_CHANNEL_MARKER) -> DataFrame:

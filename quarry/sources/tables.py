@@ -19,4 +19,7 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     large row group), so CPU-heavy parsing does not run in a single task. A scan of many
     files already has enough partitions and is left as it is."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    # Hash partitioning on every column needs no pre-sort, unlike round-robin repartitioning.
+    return df.repartition(target, *df.columns)
