@@ -361,3 +361,55 @@ p AS (SELECT u.conv_id, CAST(u.i AS INTEGER) AS pair_no,
 SELECT conv_id, pair_no, src_len, tgt_len, row_number() OVER (ORDER BY src_len, tgt_len, conv_id, pair_no) AS "order"
 FROM p WHERE src_len <= 1024 AND tgt_len <= 1024
 """
+
+
+def read_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """``token count`` lines (split at the last space) numbered in line order as ids: files in
+    name order (the order they were written), lines in file order."""
+    lines = spark.read.text(folder).withColumn("_file", F.input_file_name())
+    parsed = lines.select(
+        F.regexp_extract("value", r"^(.*) ([^ ]*)$", 1).alias("token"),
+        F.regexp_extract("value", r"^(.*) ([^ ]*)$", 2).cast("bigint").alias("count"),
+        "_file",
+        F.monotonically_increasing_id().alias("_line"),
+    )
+    numbered = global_row_index(parsed, ["_file", "_line"], out="_i")
+    return numbered.select("token", F.col("_i").cast("int").alias("id"), "count")
+
+
+def merge_vocabularies(a: DataFrame, b: DataFrame) -> DataFrame:
+    """``b`` merged into ``a``: shared tokens keep a's id and add counts; b's other tokens are
+    appended after a's largest id in b's id order, with b's counts."""
+    shared = a.join(b.select("token", F.col("count").alias("_bc")), "token", "left").select(
+        "token", "id", (F.col("count") + F.coalesce(F.col("_bc"), F.lit(0))).alias("count")
+    )
+    fresh = b.join(a.select("token"), "token", "left_anti")
+    # a's largest id is one number, read once and used as a literal offset.
+    top = a.agg(F.max("id")).first()[0]
+    numbered = global_row_index(fresh, ["id"], out="_i")
+    appended = numbered.select("token", (F.lit(top) + 1 + F.col("_i")).cast("int").alias("id"), "count")
+    return shared.unionByName(appended)
+
+
+def vocabulary_merge_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Vocabularies of English and French documents, written, read back and merged."""
+    docs = read_table(spark, data_dir, "documents")
+    root = out or shared_folder(spark, "vocabulary-merge")
+    for lang in ("en", "fr"):
+        write_vocabulary(build_vocabulary(word_tokens(docs.where(F.col("lang") == lang))), f"{root}/{lang}")
+    return merge_vocabularies(read_vocabulary(spark, f"{root}/en"), read_vocabulary(spark, f"{root}/fr"))
+
+
+def _vocab_sql(where: str) -> str:
+    body = vocabulary_sql()
+    return body.replace("FROM documents WHERE text IS NOT NULL", f"FROM documents WHERE text IS NOT NULL AND {where}")
+
+
+VOCABULARY_MERGE_SQL = f"""
+WITH a AS ({_vocab_sql("lang = 'en'")}), b AS ({_vocab_sql("lang = 'fr'")}),
+s AS (SELECT a.token, a.id, a.count + coalesce(b.count, 0) AS count FROM a LEFT JOIN b ON a.token = b.token),
+n AS (SELECT b.token, b.id, b.count FROM b WHERE b.token NOT IN (SELECT token FROM a))
+SELECT token, id, count FROM s
+UNION ALL
+SELECT token, CAST((SELECT max(id) FROM a) + row_number() OVER (ORDER BY id) AS INTEGER), count FROM n
+"""

@@ -44,3 +44,9 @@ def test_sample_is_exact_and_repeatable(spark, sf001):
     assert len(ids) == len(set(ids)) == 50
     assert set(ids) == {r["doc_id"] for r in b.repartition(3).collect()}
     assert set(ids) != {r["doc_id"] for r in c.collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_vocabulary_merge(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(C.vocabulary_merge_job(spark, data), C.VOCABULARY_MERGE_SQL, data)
