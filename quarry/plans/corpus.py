@@ -413,3 +413,38 @@ SELECT token, id, count FROM s
 UNION ALL
 SELECT token, CAST((SELECT max(id) FROM a) + row_number() OVER (ORDER BY id) AS INTEGER), count FROM n
 """
+
+
+def token_blocks(sentences: DataFrame, size: int = 512) -> DataFrame:
+    """Blocks of the joined corpus for the three modes, from sentences ``(doc_id, n_tokens)``
+    in doc_id order: fixed ``size`` blocks ('none'), whole sentences packed greedily
+    ('complete'), and one block per sentence longer than one token ('eos')."""
+    from quarry.operators.packing import greedy_block_starts, running_total
+
+    spark = sentences.sparkSession
+    indexed = global_row_index(sentences.select("doc_id", F.col("n_tokens").cast("bigint").alias("size")), ["doc_id"], out="i")
+    items = running_total(indexed, "i", "size", "start").checkpoint()
+    # The corpus length is one number; the fixed-size blocks are generated from it.
+    total = items.agg(F.sum("size")).first()[0] or 0
+    n_fixed = (total + size - 1) // size
+    fixed = spark.range(n_fixed).select(
+        F.lit("none").alias("mode"), (F.col("id") + 1).cast("int").alias("block_no"), (F.col("id") * size).alias("start"),
+        F.least(F.lit(size), F.lit(total) - F.col("id") * size).cast("int").alias("n_tokens"),
+    )
+    eos = global_row_index(items.where(F.col("size") > 1), ["i"], out="_b").select(
+        F.lit("eos").alias("mode"), (F.col("_b") + 1).cast("int").alias("block_no"), "start", F.col("size").cast("int").alias("n_tokens")
+    )
+    starts = greedy_block_starts(items, size)
+    ends = items.select(F.col("i").alias("nxt"), F.col("start").alias("_end")).unionByName(
+        spark.createDataFrame([(int(items.count()), int(total))], "nxt bigint, _end bigint")
+    )
+    packed = starts.join(items.select("i", "start"), "i").join(ends, "nxt")
+    complete = global_row_index(packed, ["i"], out="_b").select(
+        F.lit("complete").alias("mode"), (F.col("_b") + 1).cast("int").alias("block_no"), "start",
+        (F.col("_end") - F.col("start")).cast("int").alias("n_tokens"),
+    )
+    return fixed.unionByName(complete).unionByName(eos)
+
+
+def token_blocks_job(spark: SparkSession, data_dir: str, size: int = 512) -> DataFrame:
+    return token_blocks(encode_job(spark, data_dir).select("doc_id", "n_tokens"), size)

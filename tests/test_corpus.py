@@ -50,3 +50,43 @@ def test_sample_is_exact_and_repeatable(spark, sf001):
 def test_vocabulary_merge(spark, request, folder):
     data = request.getfixturevalue(folder)
     assert_same_rows(C.vocabulary_merge_job(spark, data), C.VOCABULARY_MERGE_SQL, data)
+
+
+def _python_blocks(lengths, size):
+    total = sum(lengths)
+    none = [min(size, total - k) for k in range(0, total, size)]
+    complete, cur = [], 0
+    for n in lengths:
+        if cur and cur + n > size:
+            complete.append(cur)
+            cur = 0
+        cur += n
+    if cur:
+        complete.append(cur)
+    return none, complete, [n for n in lengths if n > 1]
+
+
+def _blocks(spark, lengths, size):
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "doc_id bigint, n_tokens int")
+    rows = C.token_blocks(df, size).collect()
+    by = {m: sorted((r["block_no"], r["start"], r["n_tokens"]) for r in rows if r["mode"] == m) for m in ("none", "complete", "eos")}
+    for blocks in by.values():
+        assert [b[0] for b in blocks] == list(range(1, len(blocks) + 1))
+    return by
+
+
+def test_token_blocks_example(spark):
+    by = _blocks(spark, [3, 1, 6, 2], 5)
+    assert [b[2] for b in by["none"]] == [5, 5, 2]
+    assert [b[2] for b in by["complete"]] == [4, 6, 2] and [b[1] for b in by["complete"]] == [0, 4, 10]
+    assert [b[2] for b in by["eos"]] == [3, 6, 2] and [b[1] for b in by["eos"]] == [0, 4, 10]
+
+
+def test_token_blocks_match_python(spark, sf001):
+    lengths = [r["n_tokens"] for r in C.encode_job(spark, sf001).orderBy("doc_id").collect()]
+    for size in (512, 37):
+        by = _blocks(spark, lengths, size)
+        none, complete, eos = _python_blocks(lengths, size)
+        assert [b[2] for b in by["none"]] == none
+        assert [b[2] for b in by["complete"]] == complete
+        assert [b[2] for b in by["eos"]] == eos
