@@ -172,3 +172,55 @@ def image_normalize_job(spark: SparkSession, data_dir: str, channel_means: Seque
     emb = read_table(spark, data_dir, "embeddings")
     d, c, m = normalize_rows(F.col("embedding"), channel_means)
     return emb.select("vec_id", d.alias("divided"), c.alias("centered"), m.alias("minmax"))
+
+
+def write_vector_lines(vectors: DataFrame, folder: str, token_col: str = "token", vector_col: str = "vector") -> None:
+    """``token v1 ... vn`` lines after a ``count dim`` header line (one header per folder)."""
+    rows = vectors.where(F.col(vector_col).isNotNull())
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(vector_col)).alias("d")).first()
+    spark = vectors.sparkSession
+    header = spark.createDataFrame([(f"{stats['n']} {stats['d'] or 0}",)], "value string")
+    body = rows.select(
+        F.concat_ws(" ", F.col(token_col), F.array_join(F.transform(F.col(vector_col), lambda x: x.cast("string")), " ", "null")).alias("value")
+    )
+    header.unionByName(body).write.mode("overwrite").text(folder)
+
+
+def read_vector_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``token, vector`` from vector lines; the ``count dim`` header line is skipped."""
+    raw = spark.read.text(folder).where(~F.col("value").rlike(r"^[0-9]+ [0-9]+$"))
+    parts = F.split(F.col("value"), " ")
+    return raw.select(
+        F.element_at(parts, 1).alias("token"),
+        F.transform(F.slice(parts, 2, F.size(parts) - 1), lambda s: s.try_cast("float")).alias("vector"),
+    )
+
+
+def attach_vectors(vocab: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Every vocabulary token with its vector (NULL when none) and whether it has one."""
+    return vocab.join(vectors, "token", "left").select(
+        "token", "id", F.col("vector").isNotNull().alias("has_vector"), "vector"
+    )
+
+
+def embedding_attach_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Vectors named after vocabulary tokens (embedding row ``k`` names the token with id
+    ``k + 4``, rows past the vocabulary get their own names), written as vector lines, read
+    back and attached to the vocabulary; the overlap counts go to a side output."""
+    from quarry.plans.corpus import ENCODE_NWORDS, RESERVED, build_vocabulary, word_tokens
+    from quarry.session import shared_folder
+
+    vocab = build_vocabulary(word_tokens(read_table(spark, data_dir, "documents")), nwords=ENCODE_NWORDS)
+    emb = read_table(spark, data_dir, "embeddings")
+    named = emb.join(vocab.select("token", (F.col("id") - len(RESERVED)).cast("bigint").alias("vec_id")), "vec_id", "left")
+    vectors = named.select(
+        F.coalesce(F.col("token"), F.concat(F.lit("vec_"), F.col("vec_id").cast("string"))).alias("token"),
+        F.col("embedding").alias("vector"),
+    )
+    root = out or shared_folder(spark, "vector-lines")
+    write_vector_lines(vectors, f"{root}/vectors")
+    attached = attach_vectors(vocab, read_vector_lines(spark, f"{root}/vectors")).cache()
+    attached.agg(
+        F.count(F.lit(1)).alias("vocabulary"), F.count_if("has_vector").alias("with_vector")
+    ).write.mode("overwrite").parquet(f"{root}/overlap")
+    return attached

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
+
 import pytest
 
 from conftest import assert_same_rows, duck
@@ -137,3 +139,20 @@ def test_image_normalize_matches_python(spark, request, folder):
         want = ([x / 255.0 for x in v], [x - mean for x in v], [0.0 if hi == lo else (x - lo) / (hi - lo) for x in v])
         for ga, wa in zip(got[vec_id], want):
             assert len(ga) == len(wa) and all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(ga, wa))
+
+
+def test_embedding_attach_round_trip(spark, sf001):
+    from quarry.plans import corpus as Cp
+
+    got = E.embedding_attach_job(spark, sf001)
+    vocab = Cp.build_vocabulary(Cp.word_tokens(spark.read.parquet(f"{sf001}/documents.parquet")), nwords=Cp.ENCODE_NWORDS)
+    assert got.count() == vocab.count()
+    emb = {r["vec_id"]: r["embedding"] for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()}
+    for r in got.collect():
+        want = emb.get(r["id"] - 4) if r["id"] >= 4 else None
+        if want is None:
+            assert not r["has_vector"]
+        else:
+            # Made-up vectors are the embedding rows; NULL elements read back as NULL.
+            assert r["has_vector"] and len(r["vector"]) == len(want)
+            assert all((a is None and b is None) or np.float32(a) == np.float32(b) for a, b in zip(r["vector"], want))
