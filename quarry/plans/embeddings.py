@@ -224,3 +224,34 @@ def embedding_attach_job(spark: SparkSession, data_dir: str, out: str | None = N
         F.count(F.lit(1)).alias("vocabulary"), F.count_if("has_vector").alias("with_vector")
     ).write.mode("overwrite").parquet(f"{root}/overlap")
     return attached
+
+
+def sequence_scores(df: DataFrame, probs_col: str, models: int = 2, length_penalty: float = 1.0, floor: float = 1e-6) -> DataFrame:
+    """Ensemble sequence scores: a row's array holds ``models`` equal runs of per-token
+    probabilities (model-major); tokens take the mean probability over models, and the score
+    is the sum of log mean probabilities divided by length ** ``length_penalty``. Arrays whose
+    length is not a multiple of ``models`` are skipped."""
+    p = F.col(probs_col)
+    n = F.floor(F.size(p) / F.lit(models)).cast("int")
+    kept = df.where(p.isNotNull() & (F.size(p) > 0) & (F.pmod(F.size(p), F.lit(models)) == 0))
+
+    def mean_prob(i):
+        total = F.lit(0.0)
+        for m in range(models):
+            v = F.element_at(p, i + 1 + F.lit(m) * n).cast("double")
+            total = total + F.greatest(F.coalesce(v, F.lit(floor)), F.lit(floor))
+        return total / F.lit(float(models))
+
+    token_probs = F.transform(F.sequence(F.lit(0), n - 1), mean_prob)
+    logp = F.aggregate(token_probs, F.lit(0.0), lambda a, x: a + F.log(x))
+    return kept.select(
+        "vec_id", n.alias("length"), token_probs.alias("token_probs"), logp.alias("log_prob"),
+        (logp / F.pow(n.cast("double"), F.lit(length_penalty))).alias("score"),
+    )
+
+
+def sequence_scores_job(spark: SparkSession, data_dir: str, length_penalty: float = 1.0) -> DataFrame:
+    """Embedding rows read as two models' token probabilities (values scaled by 1/255)."""
+    emb = read_table(spark, data_dir, "embeddings")
+    scaled = emb.select("vec_id", F.transform("embedding", lambda x: F.least(x.cast("double") / 255.0, F.lit(1.0))).alias("probs"))
+    return sequence_scores(scaled, "probs", 2, length_penalty)

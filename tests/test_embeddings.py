@@ -156,3 +156,20 @@ def test_embedding_attach_round_trip(spark, sf001):
             # Made-up vectors are the embedding rows; NULL elements read back as NULL.
             assert r["has_vector"] and len(r["vector"]) == len(want)
             assert all((a is None and b is None) or np.float32(a) == np.float32(b) for a, b in zip(r["vector"], want))
+
+
+def test_sequence_scores_match_python(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/embeddings.parquet").collect()
+    got = {r["vec_id"]: r for r in E.sequence_scores_job(spark, sf001, length_penalty=0.5).collect()}
+    for r in rows:
+        v = r["embedding"]
+        if v is None or len(v) == 0 or len(v) % 2:
+            assert r["vec_id"] not in got
+            continue
+        n = len(v) // 2
+        probs = [min((x if x is not None else 0.0) / 255.0, 1.0) for x in v]
+        mean = [(max(probs[i], 1e-6) + max(probs[i + n], 1e-6)) / 2 for i in range(n)]
+        lp = sum(math.log(m) for m in mean)
+        g = got[r["vec_id"]]
+        assert g["length"] == n and math.isclose(g["log_prob"], lp, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(g["score"], lp / n ** 0.5, rel_tol=1e-9, abs_tol=1e-9)
