@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.features import WordHashes
 from quarry.session import shared_folder, ship_package
 from quarry.sources.tables import read_table
 
@@ -33,12 +33,6 @@ MATCH = pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("length", pa
 RESULT_SCHEMA = "segment long, row int, doc_id long, n_words long, matches array<struct<item_id: long, start: int, length: int>>"
 
 
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(WORD_BYTES).split()
 
@@ -59,7 +53,7 @@ def _segment(number: int, doc_ids: list, docs: list[list[bytes]], hashes: dict)
 
 
 def _index(batches: Iterator[pa.RecordBatch], segment_words: int) -> Iterator[pa.RecordBatch]:
-    number, doc_ids, docs, size, hashes = TaskContext.get().partitionId() << 32, [], [], 0, _Hashes()
+    number, doc_ids, docs, size, hashes = TaskContext.get().partitionId() << 32, [], [], 0, WordHashes()
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
             words = words_of(text.as_py())
@@ -90,7 +84,7 @@ class Phrases:
 
     def __init__(self, items: list[tuple[int | None, bytes | None]], window: int):
         found: dict[tuple[int, ...], set] = {}
-        hashes = _Hashes()
+        hashes = WordHashes()
         for item_id, text in items:
             words = [hashes[w] for w in words_of(text)]
             for i in range(max(1, len(words) - window + 1) if words else 0):
