@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.features import WordTable, labelled_sample, sum_by_word, word_grams
+from quarry.llm.features import WordTable, labelled_sample, slices, sum_by_word, word_grams
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
@@ -96,7 +96,7 @@ def train(labelled: DataFrame, per_language: int = 1000, min_margin: float = 0.2
 def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     bits = model.codes.shape[1]
     table = WordTable(lambda words: sum_by_word(words, model.weights), bits + 1)
-    for batch in batches:
+    for batch in slices(batches):
         text = batch.column("text")
         known = pc.fill_null(pc.match_substring_regex(text, r"\pL"), False).to_numpy(zero_copy_only=False)
         words = [(t or b"").lower().split() for t in text.cast(pa.binary()).to_pylist()]

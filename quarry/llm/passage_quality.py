@@ -10,13 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
-from quarry.llm.features import WordTable, labelled_sample, sum_by_word, word_grams
+from quarry.llm.features import WordTable, labelled_sample, slices, sum_by_word, word_grams
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
@@ -106,21 +105,23 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], ["label", "bag"])
 
 
-def train(labelled: DataFrame, per_label: int = 1500) -> AttentionModel | None:
-    """Fit the model on a sample of ``labelled`` (``label`` 0 or 1, ``text``).
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> AttentionModel | None:
+    """Fit the model on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``label``).
 
-    At most about ``per_label`` whole texts of either label take part, each as at most 32
-    passage vectors. Other labels and NULLs are passed over. Without both labels there is
-    nothing to tell apart, and no model.
+    At most about ``per_label`` whole texts with label 1 and as many with label 0 take part,
+    each as at most 32 passage vectors. Other labels and NULLs are passed over. Without both
+    labels there is nothing to tell apart, and no model.
     """
-    ship_package(labelled.sparkSession)
-    rows = labelled.select(F.col("label").cast("int").alias("label"), "text").where("label IN (0, 1)")
-    sample = labelled_sample(rows, "label", per_label).mapInArrow(_bags, "label int, bag binary").toPandas()
-    labels = sample["label"].to_numpy(float)
-    if len(set(labels)) < 2:
+    ship_package(docs.sparkSession)
+    known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
+    chosen = F.broadcast(labelled_sample(known, "label", per_label))
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("label", "text").limit(4 * per_label)
+    sample = rows.mapInArrow(_bags, "label int, bag binary").toPandas()
+    found = sample["label"].to_numpy(float)
+    if len(set(found)) < 2:
         return None
     model = AttentionModel()
-    model.fit([np.frombuffer(b, np.float32).reshape(-1, BUCKETS + 1) for b in sample["bag"]], labels)
+    model.fit([np.frombuffer(b, np.float32).reshape(-1, BUCKETS + 1) for b in sample["bag"]], found)
     return model
 
 
@@ -130,13 +131,13 @@ def quality_score(model: AttentionModel | None):
     Without a model every text gets 0.5.
     """
 
-    def scores(batches):
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = WordTable(lambda words: sum_by_word(words, model.p["encode"][:-1]), ENCODED + 1) if model else None
-        for texts in batches:
-            if model is None or texts.empty:
-                yield pd.Series(np.full(len(texts), 0.5))
+        for batch in slices(pa.RecordBatch.from_arrays([texts], ["text"]) for texts in batches):
+            if model is None:
+                yield pa.array(np.full(len(batch), 0.5))
                 continue
-            words = [(t or "").encode().split() for t in texts]
+            words = [(t or b"").split() for t in batch.column("text").cast(pa.binary()).to_pylist()]
             found, lengths = table.look_up(words)
             begins = np.cumsum(lengths) - lengths
             starts = [passage_starts(n) for n in lengths]
@@ -153,23 +154,21 @@ def quality_score(model: AttentionModel | None):
                     projected[np.flatnonzero(filled)[i : i + len(part)]] = np.add.reduceat(table.rows[found[part[0] : end]], part - part[0])
             bags = np.cumsum([0, *(len(s) for s in starts[:-1])])
             encoded = projected[:, :-1] / np.maximum(1, projected[:, -1:]) + repeated[:, None] * model.p["encode"][-1]
-            yield pd.Series(model.forward(encoded, bags)["score"])
+            yield pa.array(model.forward(encoded, bags)["score"])
 
-    return scores
+    scores.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return arrow_udf(scores, "double")
 
 
 def with_quality(docs: DataFrame, model: AttentionModel | None, score: str = "score") -> DataFrame:
     """``docs`` with the column ``score``, from the whole of ``text``."""
     ship_package(docs.sparkSession)
-    function = quality_score(model)
-    function.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return docs.withColumn(score, pandas_udf(function, "double")(F.col("text")))
+    return docs.withColumn(score, quality_score(model)(F.col("text")))
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> AttentionModel | None:
     """Train on the documents whose id has a label and does not belong to the held-out third."""
-    known = labels.where("quality IS NOT NULL").where(~held_out()).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    return train(docs.select("doc_id", "text").join(known, "doc_id").select("label", "text"))
+    return train(docs, labels.where(~held_out()).select("doc_id", F.col("quality").cast("int").alias("label")))
 
 
 def held_out():
