@@ -18,21 +18,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.llm.features import slices
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 MARK = "▁"
-#: White space parts the text where no piece of the vocabulary reaches across.
-SEGMENT = re.compile(f"{MARK}*[^{MARK}\n]+|\n|{MARK}+")
-BLOCK_CHARS = 400_000
-MAX_SEGMENTS = 500_000
+#: Text parts where words, numbers, signs and line feeds meet: no piece reaches across.
+SEGMENT = re.compile(rf"{MARK}*(?:[^\W\d_²]+|\d+|(?:[^\w{MARK}\n]|[_²])+)|\n|{MARK}+")
+BLOCK_CHARS = 100_000
+#: Segments, and pairs of parts, that a worker remembers; beyond that it starts anew.
+MAX_SEGMENTS = 300_000
 
 
 class PieceModel:
     """Vocabulary of a byte-pair SentencePiece model with byte fallback.
 
     Only models that take text as it is, put a blank in front, and have no piece that reaches
-    across a blank or a line feed are supported; others are refused.
+    across the segments above are supported; others are refused.
     """
 
     def __init__(self, model_file: str):
@@ -41,8 +43,8 @@ class PieceModel:
         model = SentencePieceProcessor(model_file=model_file)
         everything = [(model.id_to_piece(i), i) for i in range(model.vocab_size())]
         usable = [(p, i) for p, i in everything if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        if any(MARK in p.lstrip(MARK) or "\n" in p for p, _ in usable):
-            raise ValueError("a piece of this model reaches across white space")
+        if across := [p for p, _ in usable if len(SEGMENT.findall(p)) != 1]:
+            raise ValueError(f"pieces of this model reach across segments: {across[:5]}")
         self.ids = dict(usable)
         self.score = {i: model.get_score(i) for _, i in usable}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -50,7 +52,8 @@ class PieceModel:
         self.sizes = [len(p) for p in self.names]
         self.packed = [array("I", [self.ids[p]]).tobytes() for p in self.names]
         self.pieces, self.lengths = np.array(self.names, np.str_), np.array(self.sizes)
-        self.above = np.array([p.ljust(max(self.sizes), "\U0010ffff") for p in self.names])
+        longest = max(self.sizes)
+        self.above = np.array([p.ljust(longest, "\U0010ffff") for p in self.names])
         self.letters = np.array([ord(p) for p in self.names if len(p) == 1], np.uint32)
         self.output = [b""] * model.vocab_size()
         for p, i in usable:
@@ -149,6 +152,8 @@ def encode_texts(texts: list[str], model: PieceModel, known: dict[str, bytes]) -
     """Packed ids of each text; ``known`` keeps the segments for later batches."""
     if len(known) > MAX_SEGMENTS:
         known.clear()
+    if len(model.follows) > MAX_SEGMENTS:
+        model.follows.clear()
     parted = [SEGMENT.findall((MARK + t).replace(" ", MARK)) if t else [] for t in texts]
     fresh = list(dict.fromkeys(s for parts in parted for s in parts if s not in known))
     block, size = [], 0
@@ -164,7 +169,7 @@ def encode_texts(texts: list[str], model: PieceModel, known: dict[str, bytes]) -
 
 def _encode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     model, known = load_model(model_file)
-    for batch in batches:
+    for batch in slices(batches):
         packed = encode_texts([t or "" for t in batch.column("text").to_pylist()], model, known)
         ends = np.cumsum([0, *(len(x) // 4 for x in packed)]).astype(np.int32)
         ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
@@ -184,8 +189,8 @@ def _decode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.R
     model, _ = load_model(model_file)
     for batch in batches:
         pieces = batch.column("pieces")
-        ids, ends = pieces.values.to_pylist(), pieces.offsets.to_pylist()
-        texts = [model.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+        ids, ends = pieces.values.to_numpy(), pieces.offsets.to_pylist()
+        texts = [model.decode(ids[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
 
