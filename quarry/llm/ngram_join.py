@@ -30,7 +30,7 @@ from quarry.session import shared_folder, ship_package
 from quarry.sources.tables import read_table
 
 NGRAM = 5
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
 #: So many n-grams at most are ranked as common; the ranking only orders the columns.
 MAX_COMMON = 500_000
 SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
@@ -55,7 +55,7 @@ def ngram_set(words: np.ndarray) -> np.ndarray:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=2 << 20):
         if len(hashes) > MAX_WORDS:
             hashes.clear()
         sets = []
@@ -71,7 +71,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "ngrams", 32 << 20):
+    for batch in slices(batches, "ngrams", 8 << 20):
         ngrams, found = np.unique(np.frombuffer(b"".join(batch.column("ngrams").to_pylist()), np.int64), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(ngrams[found > 1]), pa.array(found[found > 1])], ["ngram", "found"])
 
@@ -87,7 +87,7 @@ def common_ngrams(sets: DataFrame, min_found: int = 8) -> tuple[np.ndarray, np.n
 
 def _postings(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, np.ndarray], part_rows: int) -> Iterator[pa.RecordBatch]:
     ngrams, counts = common
-    for batch in slices(batches, "ngrams", 8 << 20):
+    for batch in slices(batches, "ngrams", 4 << 20):
         nodes, first = np.unique(batch.column("node").to_numpy(), return_index=True)
         columns: list[list[np.ndarray]] = [[], [], [], [], []]
         for row, (node, at) in enumerate(zip(nodes, first.tolist())):
