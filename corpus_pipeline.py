@@ -6,7 +6,7 @@ hash of their id and text, so repeated and missing ids do no harm.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.ngram_join import similar_groups
@@ -17,7 +17,9 @@ from quarry.llm.site_lines import drop_boilerplate
 from quarry.session import shared_folder
 from quarry.sources.tables import read_table
 
-ROW = F.xxhash64("doc_id", "text")
+
+def row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,19 +36,19 @@ def cut_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and of each repeated row."""
-    groups = similar_groups(docs.select(ROW.alias("doc_id"), "text")).withColumnRenamed("doc_id", "__row").checkpoint()
+    groups = similar_groups(docs.select(row_key().alias("doc_id"), "text")).withColumnRenamed("doc_id", "__row").checkpoint()
     others = groups.where("__row <> component_id").select("__row").distinct()
     repeated = groups.where("__row = component_id AND size > 0").groupBy("__row").count().where("count > 1").select("__row").checkpoint()
-    kept = docs.withColumn("__row", ROW).join(others, "__row", "left_anti")
+    kept = docs.withColumn("__row", row_key()).join(others, "__row", "left_anti")
     once = kept.join(repeated, "__row", "left_anti")
     return once.union(kept.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])).select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text."""
-    judged = benchmark_contamination(docs.select(ROW.alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    judged = benchmark_contamination(docs.select(row_key().alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
     contaminated = judged.where("contaminated").select(F.col("doc_id").alias("__row")).distinct().checkpoint()
-    return docs.withColumn("__row", ROW).join(contaminated, "__row", "left_anti").select(docs.columns)
+    return docs.withColumn("__row", row_key()).join(contaminated, "__row", "left_anti").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
