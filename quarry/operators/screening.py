@@ -85,11 +85,14 @@ def spearman_long(spark: SparkSession, df: DataFrame, cols: Sequence[str], fill:
     filled = df.select(*[F.coalesce(F.col(c), F.lit(fill)).alias(c) for c in cols])
     vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(filled).select("_v")
     matrix = Correlation.corr(vec, "_v", method="spearman").head()[0].toArray()
+    ends = filled.agg(*[F.min(c).alias(f"min_{c}") for c in cols], *[F.max(c).alias(f"max_{c}") for c in cols]).first()
+    constant = {c for c in cols if ends[f"min_{c}"] == ends[f"max_{c}"]}
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
+            # The diagonal is 1 even for a constant column, whose other entries are all NaN.
             v = float(matrix[i][j])
-            rows.append((a, b, None if math.isnan(v) else v))
+            rows.append((a, b, None if math.isnan(v) or a in constant or b in constant else v))
     return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 

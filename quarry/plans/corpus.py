@@ -78,15 +78,10 @@ def vocabulary_job(spark: SparkSession, data_dir: str, threshold: int = -1, nwor
     return vocab
 
 
-def _vocab_lookup(vocab: DataFrame, nwords: int) -> DataFrame:
-    """The vocabulary as a join side; broadcast when ``nwords`` bounds its size."""
-    return F.broadcast(vocab) if 0 <= nwords <= 1_000_000 else vocab
-
-
 def encode(docs: DataFrame, tokens: DataFrame, vocab: DataFrame, nwords: int, reverse: bool = False) -> DataFrame:
     """``doc_id, ids, n_tokens``: token ids in text order (or reversed), unknown tokens as unk,
     end-of-sentence appended; documents without tokens give ``[eos]``."""
-    v = _vocab_lookup(vocab.select("token", "id"), nwords)
+    v = vocab.select("token", "id")
     ided = tokens.join(v, "token", "left").select("doc_id", "pos", F.coalesce(F.col("id"), F.lit(UNK_ID)).alias("id"))
     per_doc = ided.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("pos", "id"))).alias("_p"))
     ids = F.transform(F.col("_p"), lambda s: s["id"])
@@ -111,7 +106,7 @@ def coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     tokens = word_tokens(docs)
     vocab = build_vocabulary(tokens, nwords=ENCODE_NWORDS).select("token", F.lit(True).alias("_known"))
-    tagged = tokens.join(_vocab_lookup(vocab, ENCODE_NWORDS), "token", "left").join(
+    tagged = tokens.join(vocab, "token", "left").join(
         docs.select("doc_id", "lang"), "doc_id"
     )
     unknown = F.col("_known").isNull()
@@ -134,7 +129,7 @@ def decode(encoded: DataFrame, vocab: DataFrame, nwords: int, bpe_mark: str = "@
     '<unk>', subword marks removed."""
     size = vocab.agg(F.max("id")).first()[0] + 1
     flat = encoded.select("doc_id", F.posexplode("ids").alias("pos", "id")).where(F.col("id") != EOS_ID)
-    v = _vocab_lookup(vocab.select("id", "token"), nwords)
+    v = vocab.select("id", "token")
     named = flat.join(v, "id", "left").select(
         "doc_id", "pos",
         F.when((F.col("id") < 0) | (F.col("id") >= size), F.lit(RESERVED[UNK_ID])).otherwise(F.col("token")).alias("token"),

@@ -12,6 +12,8 @@ more tasks.
 
 from __future__ import annotations
 
+import zlib
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -206,9 +208,11 @@ def csv_round_trip_job(spark: SparkSession, data_dir: str, folder: str | None =
     """Land the bars as CSV under the shared folder, declare the table, read it back typed."""
     target = folder or f"{shared_root(spark)}/quarry/{CSV_TABLE}"
     land_csv(read_table(spark, data_dir, "price_bars").select(*BAR_COLUMNS), target)
-    declare_csv_table(spark, CSV_TABLE, target)
-    spark.catalog.refreshTable(CSV_TABLE)
-    return spark.table(CSV_TABLE)
+    # A table belongs to one folder, so its name carries the folder's checksum.
+    table = f"{CSV_TABLE}_{zlib.crc32(target.encode()):08x}"
+    declare_csv_table(spark, table, target)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named like the tables.

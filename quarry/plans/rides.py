@@ -27,7 +27,7 @@ def distinct_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normal_region(c: str = "region"):
     """Region names compared without surrounding white space and case."""
-    return F.lower(F.trim(F.col(c)))
+    return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
 
 
 def clean_durations(rides: DataFrame, keep_all: bool = False) -> DataFrame:

@@ -131,11 +131,10 @@ def cascade_delete_job(spark: SparkSession, data_dir: str, segment: str = "AUTOM
     lines = read_table(spark, data_dir, "lineitem")
     doomed = customer.where(F.col("c_mktsegment") == segment).select(F.col("c_custkey").alias("o_custkey")).distinct()
     surviving_orders = orders.join(doomed, "o_custkey", "left_anti").select(*orders.columns)
-    deleted_orders = orders.join(doomed, "o_custkey", "left_semi").select(F.col("o_orderkey").alias("l_orderkey")).distinct()
     target = out or shared_folder(spark, "cascade-delete")
     customer.where(~(F.col("c_mktsegment") == segment) | F.col("c_mktsegment").isNull()).write.mode("overwrite").parquet(f"{target}/customer")
-    # A line item goes with its order; items of orders that were never there stay.
-    lines.join(deleted_orders, "l_orderkey", "left_anti").write.mode("overwrite").parquet(f"{target}/lineitem")
+    kept_keys = surviving_orders.select(F.col("o_orderkey").alias("l_orderkey"))
+    lines.join(kept_keys, "l_orderkey", "left_semi").write.mode("overwrite").parquet(f"{target}/lineitem")
     surviving_orders.write.mode("overwrite").parquet(f"{target}/orders")
     return surviving_orders.select(
         "o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", F.col("o_orderdate").cast("timestamp_ntz"), "o_orderpriority"

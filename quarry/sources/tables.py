@@ -12,14 +12,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread rows over the default parallelism when the scan yields fewer partitions (one
-    large row group), so CPU-heavy parsing does not run in a single task. A scan of many
-    files already has enough partitions and is left as it is."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    # Hash partitioning on every column needs no pre-sort, unlike round-robin repartitioning.
-    return df.repartition(target, *df.columns)

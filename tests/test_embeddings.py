@@ -9,7 +9,7 @@ import numpy as np
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from quarry.plans import corpus as C
 from quarry.plans import embeddings as E
 

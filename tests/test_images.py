@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from quarry.plans import images as I
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from quarry.operators.rowindex import carry_forward
 from quarry.plans import landing as L
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from quarry.plans import prices
 
 CASES = [

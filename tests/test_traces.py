@@ -10,7 +10,7 @@ from quarry.operators import traces as T
 from quarry.operators.quantiles import tail_quantiles
 from quarry.plans import traces as P
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 
 def _samples(spark, traces: dict[str, list[float]]):

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from quarry.operators.traces import sample_field
 from quarry.plans import user_code as U
 from quarry.sources.tables import read_table
