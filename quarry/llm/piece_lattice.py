@@ -205,7 +205,10 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode ``docs`` and spell the pieces out again, so that readers can compare the texts."""
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode(encode(docs, model_file), model_file)
+    ship_package(docs.sparkSession)
+    # Both steps run in one worker, which so holds one model.
+    both = lambda batches: _decode(_encode(batches, model_file), model_file)
+    return docs.select("doc_id", "text").mapInArrow(both, "doc_id long, n_pieces int, pieces array<int>, text string")
 
 
 def document_pieces_job(spark: SparkSession, data_dir: str) -> DataFrame:
