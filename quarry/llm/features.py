@@ -8,12 +8,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = 32
 
 
+def small_batches(spark: SparkSession, max_bytes: str = "4m") -> None:
+    """Hand rows to Python workers in batches of ``max_bytes``, from now on in this session.
+
+    Spark's own limit of 64 MB holds for each task twice, in the JVM and in the worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", max_bytes)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts in each hold ``max_bytes`` together, or are a single one.
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.features import WordHashes, slices
+from quarry.llm.features import WordHashes, slices, small_batches
 from quarry.session import shared_folder, ship_package
 from quarry.sources.tables import read_table
 
@@ -214,6 +214,7 @@ def similar_groups(docs: DataFrame, part_rows: int = 1000) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
+    small_batches(spark)
     path = shared_folder(spark, "ngram-sets")
     docs.select("doc_id", "text").mapInArrow(_sets, SETS).write.parquet(path)
     everything = spark.read.schema(SETS).parquet(path)

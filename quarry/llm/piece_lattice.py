@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm.features import slices
+from quarry.llm.features import slices, small_batches
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
@@ -169,7 +169,7 @@ def encode_texts(texts: list[str], model: PieceModel, known: dict[str, bytes]) -
 
 def _encode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     model, known = load_model(model_file)
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=1 << 19):
         packed = encode_texts([t or "" for t in batch.column("text").to_pylist()], model, known)
         ends = np.cumsum([0, *(len(x) // 4 for x in packed)]).astype(np.int32)
         ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
@@ -182,6 +182,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     NULL and empty texts have no pieces. Characters outside the vocabulary become byte pieces.
     """
     ship_package(docs.sparkSession)
+    small_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(functools.partial(_encode, model_file=model_file), "doc_id long, n_pieces int, pieces array<int>")
 
 
@@ -197,6 +198,7 @@ def _decode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.R
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """The rows of :func:`encode` with the ``text`` that their pieces spell."""
     ship_package(encoded.sparkSession)
+    small_batches(encoded.sparkSession)
     return encoded.select("doc_id", "n_pieces", "pieces").mapInArrow(
         functools.partial(_decode, model_file=model_file), "doc_id long, n_pieces int, pieces array<int>, text string"
     )
@@ -206,6 +208,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """Encode ``docs`` and spell the pieces out again, so that readers can compare the texts."""
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     ship_package(docs.sparkSession)
+    small_batches(docs.sparkSession)
     # Both steps run in one worker, which so holds one model.
     both = lambda batches: _decode(_encode(batches, model_file), model_file)
     return docs.select("doc_id", "text").mapInArrow(both, "doc_id long, n_pieces int, pieces array<int>, text string")
