@@ -96,19 +96,24 @@ def spearman_long(spark: SparkSession, df: DataFrame, cols: Sequence[str], fill:
     return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
-def prune_correlated(matrix: DataFrame, order: DataFrame, threshold: float = 1.0, signed: bool = True) -> DataFrame:
-    """For each column: dropped when an earlier column (by ``seq``) correlates at least
-    ``threshold - 1e-12`` with it; ``because_of`` names the earliest such column."""
+def correlated_pairs(matrix: DataFrame, order: DataFrame, threshold: float = 1.0, signed: bool = True) -> DataFrame:
+    """All pairs of an earlier column ``col_a`` and a later one ``col_b`` (by ``seq``) that
+    correlate at least ``threshold - 1e-12``."""
     corr = F.col("corr") if signed else F.abs("corr")
     a = order.select(F.col("test_name").alias("col_a"), F.col("seq").alias("seq_a"))
     b = order.select(F.col("test_name").alias("col_b"), F.col("seq").alias("seq_b"))
-    hits = (
+    return (
         matrix.join(F.broadcast(a), "col_a")
         .join(F.broadcast(b), "col_b")
         .where((F.col("seq_a") < F.col("seq_b")) & (corr >= F.lit(threshold - 1e-12)))
-        .groupBy("col_b")
-        .agg(F.min_by("col_a", "seq_a").alias("because_of"))
     )
+
+
+def prune_correlated(matrix: DataFrame, order: DataFrame, threshold: float = 1.0, signed: bool = True) -> DataFrame:
+    """For each column: dropped when an earlier column correlates with it as in
+    :func:`correlated_pairs`; ``because_of`` names the earliest such column."""
+    pairs = correlated_pairs(matrix, order, threshold, signed)
+    hits = pairs.groupBy("col_b").agg(F.min_by("col_a", "seq_a").alias("because_of"))
     return (
         order.join(hits.withColumnRenamed("col_b", "test_name"), "test_name", "left")
         .select("test_name", "seq", F.col("because_of").isNotNull().alias("dropped"), "because_of")

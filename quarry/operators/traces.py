@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarry.operators.rowindex import number_within_groups
+from quarry.session import ship_package
 
 # A decimal number, optionally signed, with an optional exponent ("27.1", "-3", ".5", "2.7e+01").
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -81,6 +86,20 @@ def zero_suppress(samples: DataFrame, threshold: float = 15.0, value_col: str =
     return samples.withColumn(value_col, F.when(v < F.lit(threshold), F.lit(0.0)).otherwise(v))
 
 
+def forward_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """The sum of ``width`` values from each place on; values past the end count as zero.
+
+    A window is the end of one block of ``width`` values and the beginning of the next, so two
+    running sums within blocks give all windows, whatever their width.
+    """
+    blocks = np.zeros((len(values) // width + 2, width))
+    blocks.ravel()[: len(values)] = values
+    from_begin = np.cumsum(blocks, axis=1).ravel()
+    to_end = np.cumsum(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    place = np.arange(len(values))
+    return to_end[place] + np.where(place % width, from_begin[place + width - 1], 0.0)
+
+
 def forward_window_sums(
     samples: DataFrame,
     key_cols: Sequence[str],
@@ -95,10 +114,10 @@ def forward_window_sums(
     count as zero, so every sample keeps its row. Output columns are ``sum_<n>``; samples
     keep their key, position and value columns.
 
-    Each chunk holds a running sum; the forward sum is the running sum ``n - 1`` rows ahead
-    (or the chunk total past the end) minus the running sum before the row. That costs a
-    constant amount per row whatever the width, where a sliding frame re-adds ``n`` values.
+    Only values inside a window enter its sum, so one huge sample leaves other windows exact.
     """
+    ship_package(samples.sparkSession)
+    widths = tuple(widths)
     halo = max(widths) - 1
     size = chunk or max(8192, 8 * (halo + 1))
     pos = F.col(pos_col)
@@ -106,25 +125,22 @@ def forward_window_sums(
     chunks = F.when(pos - home_chunk * F.lit(size) < F.lit(halo), F.array(home_chunk, home_chunk - 1)).otherwise(
         F.array(home_chunk)
     )
-    spread = samples.select(*key_cols, pos_col, value_col, home_chunk.alias("_home")).withColumn(
-        "_chunk", F.explode(chunks)
-    )
-    part = Window.partitionBy(*key_cols, "_chunk")
-    w = part.orderBy(pos_col)
-    running = spread.select(
-        "*",
-        F.sum(value_col).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
-        F.sum(value_col).over(part).alias("_tot"),
-    )
-    sums = [
-        (F.coalesce(F.lead("_run", n - 1).over(w), F.col("_tot")) - F.col("_run") + F.col(value_col)).alias(f"sum_{n}")
-        for n in widths
-    ]
-    return (
-        running.select(*key_cols, pos_col, value_col, "_home", "_chunk", *sums)
-        .where(F.col("_home") == F.col("_chunk"))
-        .drop("_home", "_chunk")
-    )
+    kept = samples.select(*key_cols, pos_col, value_col)
+    columns = kept.columns
+    spread = kept.withColumn("_home", home_chunk).withColumn("_chunk", F.explode(chunks))
+
+    def sum_chunk(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(pos_col)
+        values = pc.fill_null(rows[value_col], 0).to_numpy().astype(np.float64)
+        # The halo follows the chunk's own rows.
+        own = pc.sum(pc.equal(rows["_home"], rows["_chunk"])).as_py() or 0
+        out = rows.select(columns).slice(0, own)
+        for n in widths:
+            out = out.append_column(f"sum_{n}", pa.array(forward_sums(values, n)[:own]))
+        return out
+
+    schema = StructType([*kept.schema.fields, *[StructField(f"sum_{n}", DoubleType()) for n in widths]])
+    return spread.groupBy(*key_cols, "_chunk").applyInArrow(sum_chunk, schema)
 
 
 def moving_average(samples: DataFrame, width: int = 20, key_col: str = "trace_id") -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.arrays import with_value
 from quarry.sources.tables import read_table
 
 
@@ -72,9 +73,9 @@ def decode_scores(df: DataFrame, scores_col: str, classes: int = 10) -> DataFram
         "_s", F.transform(s, lambda x: x.cast("double"))
     )
     top = F.array_max("_s")
-    exps = F.transform("_s", lambda x: F.exp(x - top))
-    total = F.aggregate(exps, F.lit(0.0), lambda a, x: a + x)
-    probs = F.transform(exps, lambda e: e / total)
+    exps = with_value(top, lambda t: F.transform("_s", lambda x: F.exp(x - t)))
+    total = lambda e: F.aggregate(e, F.lit(0.0), lambda a, x: a + x)
+    probs = with_value(exps, lambda e: with_value(total(e), lambda t: F.transform(e, lambda x: x / t)))
     predicted = (F.array_position("_s", top) - 1).cast("int")
     out = kept.withColumn("probs", probs).withColumn("predicted", predicted)
     return out.withColumn("class_name", F.concat(F.lit("class_"), F.col("predicted").cast("string"))).withColumn(
@@ -162,9 +163,9 @@ def normalize_rows(v: Column, channel_means: Sequence[float] | None = None) -> t
         centered = F.transform(x, lambda e, i: e - F.element_at(means, F.pmod(i, F.lit(k)) + 1))
     else:
         mean = F.aggregate(x, F.lit(0.0), lambda a, e: a + e) / F.size(x)
-        centered = F.transform(x, lambda e: e - mean)
-    lo, hi = F.array_min(x), F.array_max(x)
-    minmax = F.transform(x, lambda e: F.when(hi == lo, F.lit(0.0)).otherwise((e - lo) / (hi - lo)))
+        centered = with_value(mean, lambda m: F.transform(x, lambda e: e - m))
+    scale = lambda lo, hi: F.transform(x, lambda e: F.when(hi == lo, F.lit(0.0)).otherwise((e - lo) / (hi - lo)))
+    minmax = with_value(F.array_min(x), lambda lo: with_value(F.array_max(x), lambda hi: scale(lo, hi)))
     return divided, centered, minmax
 
 

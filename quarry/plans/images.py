@@ -9,6 +9,7 @@ row; only the user-model scoring goes through Arrow batches to Python.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -16,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.arrays import with_value
 from quarry.session import shared_folder, ship_package
 from quarry.sources.tables import read_table
 
@@ -23,21 +25,25 @@ SIDE = 8
 PIXELS = SIDE * SIDE
 
 
-def write_image_lines(images: DataFrame, folder: str, pixels_col: str = "embedding") -> None:
+def image_header(width: int) -> str:
+    return ",".join(["label", *[f"p{i}" for i in range(width)], "vec_id"])
+
+
+def write_image_lines(images: DataFrame, folder: str, pixels_col: str = "embedding", width: int = PIXELS) -> None:
     """Images as ``label,p0,...,pN,vec_id`` lines under a header line; floats are written in
     the shortest text that reads back to the same float."""
     # NULL labels and pixels are written as empty fields, so every line keeps its width.
     values = F.array_join(F.transform(F.col(pixels_col), lambda x: x.cast("string")), ",", "")
     line = F.concat_ws(",", F.coalesce(F.col("label").cast("string"), F.lit("")), values, F.col("vec_id").cast("string"))
     rows = images.where(F.col(pixels_col).isNotNull()).select(line.alias("value"))
-    header = images.sparkSession.createDataFrame([("label,pixels...,vec_id",)], "value string")
+    header = images.sparkSession.createDataFrame([(image_header(width),)], "value string")
     header.unionByName(rows).coalesce(max(1, rows.rdd.getNumPartitions())).write.mode("overwrite").text(folder)
 
 
 def scan_image_lines(spark: SparkSession, folder: str, height: int = SIDE, width: int = SIDE, channels: int = 1) -> DataFrame:
     """Labelled images from delimited lines; lines with another number of pixels are dropped."""
     n = height * width * channels
-    raw = spark.read.text(folder).where(~F.col("value").startswith("label,"))
+    raw = spark.read.text(folder).where(F.col("value") != image_header(n))
     parts = F.split(F.col("value"), ",")
     parsed = raw.select(parts.alias("p")).where(F.size("p") == n + 2)
     return parsed.select(
@@ -127,7 +133,15 @@ def linear_model_loader(width: int = PIXELS) -> Callable[[], Callable[[np.ndarra
     return load
 
 
-_MODELS: dict[int, Callable] = {}
+_MODELS: dict[str, Callable] = {}
+
+
+def worker_model(name: str, load_model: Callable[[], Callable]) -> Callable:
+    """The model called ``name``, loaded when a worker first asks for it; only the last one stays."""
+    if name not in _MODELS:
+        _MODELS.clear()
+        _MODELS[name] = load_model()
+    return _MODELS[name]
 
 
 def batch_predict(df: DataFrame, array_col: str, load_model: Callable[[], Callable], width: int, batch_size: int = 256) -> DataFrame:
@@ -138,12 +152,13 @@ def batch_predict(df: DataFrame, array_col: str, load_model: Callable[[], Callab
     results do not depend on batch size or partitioning.
     """
     ship_package(df.sparkSession)
-    key = id(load_model)
+    name = uuid.uuid4().hex
 
     def run(batches):
-        model = _MODELS.get(key)
-        if model is None:
-            model = _MODELS[key] = load_model()
+        # Imported, so that the models outlive a task of the worker.
+        from quarry.plans.images import worker_model
+
+        model = worker_model(name, load_model)
         for pdf in batches:
             scores = np.full(len(pdf), np.nan)
             ok = np.array([v is not None and len(v) == width for v in pdf[array_col]], dtype=bool)
@@ -171,8 +186,8 @@ def corpus_loss(df: DataFrame, scores_col: str = "embedding", label_col: str = "
         F.col(label_col).isNotNull() & F.col(scores_col).isNotNull() & (v > 0) & (F.col(label_col) >= 0) & (F.col(label_col) < v)
     ).select(s.alias("s"), F.col(label_col).alias("y"), v.alias("v"))
     top = F.array_max("s")
-    lse = top + F.log(F.aggregate("s", F.lit(0.0), lambda a, x: a + F.exp(x - top)))
-    logp = F.transform("s", lambda x: x - lse)
+    lse = with_value(top, lambda t: t + F.log(F.aggregate("s", F.lit(0.0), lambda a, x: a + F.exp(x - t))))
+    logp = with_value(lse, lambda total: F.transform("s", lambda x: x - total))
     per = kept.select(logp.alias("lp"), "y", "v").select(
         (-F.element_at("lp", F.col("y") + 1)).alias("nll"), F.aggregate("lp", F.lit(0.0), lambda a, x: a + x).alias("sum_lp"), "v"
     )

@@ -88,7 +88,7 @@ def prune_correlated_job(spark: SparkSession, data_dir: str, threshold: float =
     dropped = {r.test_name for r in result.where("dropped").select("test_name").collect()}
     remaining = [c for c in sc.kept if c not in dropped]
     sc.rows.select(*ID_COLS, *remaining).write.mode("overwrite").parquet(f"{target}/pruned")
-    delimited_export(result.where("dropped").select("because_of", "test_name"), f"{target}/pairs")
+    delimited_export(S.correlated_pairs(matrix, order, threshold).select("col_a", "col_b"), f"{target}/pairs")
     return result
 
 

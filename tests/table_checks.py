@@ -51,10 +51,12 @@ def _norm(v):
 
 
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+    """Comparable rows in the order of their rounded values; the numbers themselves stay exact."""
     out = []
     for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+        rounded = [_norm(x) for x in rec]
+        out.append(([(x is None, str(x)) for x in rounded], tuple(x if isinstance(r, float) else r for x, r in zip(rec, rounded))))
+    return [row for _, row in sorted(out, key=lambda r: r[0])]
 
 
 def assert_same_rows(df, sql: str, tables_dir: str, rel_tol: float = 1e-6):
@@ -66,7 +68,7 @@ def assert_same_rows(df, sql: str, tables_dir: str, rel_tol: float = 1e-6):
     assert len(a) == len(b), (len(a), len(b))
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
-            if isinstance(x, float) and isinstance(y, float):
+            if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, int):
                 assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-6), (ra, rb)
             else:
                 assert x == y, (ra, rb)

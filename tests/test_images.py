@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -68,3 +69,19 @@ def test_corpus_loss_matches_python(spark, request, folder):
     assert got["tokens"] == len(nll)
     assert math.isclose(got["loss_bits"], np.mean(nll) / math.log(2), rel_tol=1e-9)
     assert math.isclose(got["smoothed_bits"], np.mean(sm) / math.log(2), rel_tol=1e-9)
+
+
+def test_model_is_loaded_once_per_worker(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def load():
+        import os
+        import tempfile
+
+        tempfile.mkstemp(prefix=f"{os.getpid()}-", dir=folder)
+        return lambda batch: batch.sum(axis=1)
+
+    df = spark.range(64).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.lit(2.0)).alias("v")).repartition(32)
+    assert {r.score for r in I.batch_predict(df, "v", load, 2).collect()} == {3.0}
+    workers = [name.split("-")[0] for name in os.listdir(folder)]
+    assert len(workers) == len(set(workers))

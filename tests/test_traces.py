@@ -141,3 +141,11 @@ def test_peak_quantile_report_brute_force(spark):
     for g, w in zip(got, want):
         assert g.level == w[0] and g.prob == pytest.approx(w[1])
         assert g.peak_2 == pytest.approx(w[2], abs=1e-9) and g.peak_5 == pytest.approx(w[3], abs=1e-9)
+
+
+def test_one_huge_sample_leaves_later_windows_exact(spark):
+    df = _samples(spark, {"a": [1.0] * 5 + [1e17] + [1.0] * 60})
+    got = [r.sum_4 for r in T.forward_window_sums(df, ["trace_id"], "pos", "value", [4], chunk=16).orderBy("pos").collect()]
+    assert got[:2] == [4.0, 4.0]
+    assert got[6:63] == [4.0] * 57
+    assert got[63:] == [3.0, 2.0, 1.0]
