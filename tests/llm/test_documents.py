@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quarry.llm import language_codes, ngram_join, passage_quality, phrase_index, piece_lattice, token_files
 from quarry.llm.bucket_shuffle import assign_shards, write_shuffled
 from quarry.llm.site_lines import drop_boilerplate
@@ -56,6 +57,22 @@ def test_boilerplate_goes_and_other_lines_stay(spark, nothing):
     assert drop_boilerplate(nothing).count() == 0
 
 
+def test_near_copies_keep_their_lines_and_one_of_them_stays(spark):
+    rng = random.Random(3)
+    lines = [" ".join(t.split()[:25]) for t in made_up_texts(40, seed=6) if len(t.split()) >= 25][:12]
+    copies = []
+    for i in range(300):
+        changed = list(lines)
+        changed[rng.randrange(12)] += f" changed{i}"
+        copies.append("\n".join(changed))
+    rows = [(i, t + "\nMenu", "xx", "a") for i, t in enumerate(copies + made_up_texts(300, seed=7))]
+    docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "length(text) AS n_chars")
+    cut = corpus_pipeline.cut_boilerplate_lines(spark, docs, "").checkpoint()
+    assert {r.doc_id: r.text for r in cut.where("doc_id < 300").collect()} == dict(enumerate(copies))
+    kept = [r.text for r in corpus_pipeline.keep_one_of_each_group(spark, cut, "").where("doc_id < 300").collect()]
+    assert len(kept) == 1 and kept[0] in copies
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, docs, nothing):
     from tokenizers import Tokenizer
 
