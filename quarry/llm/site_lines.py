@@ -93,12 +93,13 @@ def boilerplate_lines(docs: DataFrame, host: str, text: str, max_share: float, m
 
 
 def drop_boilerplate(
-    docs: DataFrame, host: str = "source", text: str = "text", max_share: float = 0.08, min_pages: int = 5
+    docs: DataFrame, host: str = "source", text: str = "text", max_share: float = 0.001, min_pages: int = 6
 ) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``; all rows and other columns stay.
 
     A line goes when more than ``max_share`` of the host's pages hold it, and at least
-    ``min_pages`` do, near-copies counting as one page. Rows whose host
+    ``min_pages`` do, near-copies counting as one page. People rarely write the same line for six
+    different pages; the share keeps common short sentences of very large hosts. Rows whose host
     or text is NULL stay as they are; a text made only of boilerplate becomes empty.
     """
     found = boilerplate_lines(docs, host, text, max_share, min_pages).select(

@@ -57,6 +57,13 @@ def test_boilerplate_goes_and_other_lines_stay(spark, nothing):
     assert drop_boilerplate(nothing).count() == 0
 
 
+def test_lines_on_few_of_many_different_pages_go_by_default(spark):
+    own = made_up_texts(400, seed=5)
+    rows = [(i, f"{t}\nAll rights reserved" + ("\nSeen on twelve pages" if i < 12 else "") + ("\nSeen on three" if i < 3 else ""), "xx", "a") for i, t in enumerate(own)]
+    got = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: t + ("\nSeen on three" if i < 3 else "") for i, t in enumerate(own)}
+
+
 def test_near_copies_keep_their_lines_and_one_of_them_stays(spark):
     rng = random.Random(3)
     lines = [" ".join(t.split()[:25]) for t in made_up_texts(40, seed=6) if len(t.split()) >= 25][:12]
