@@ -7,25 +7,23 @@ margin for each character that is set on URLs kept out of the training.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from quarry.session import ship_package
+from quarry.session import ensure_checkpoint_dir, ship_package
 from quarry.sources.tables import read_table
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Counts are kept in so many hashed slots for each model, which bounds its size.
-SLOTS = 1 << 19
 ORDER = 4
+#: URLs that are scored together.
+BLOCK = 10_000
 
 
 def url_host(url: Column) -> Column:
@@ -46,92 +44,136 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return fitting
 
 
-def _slots(urls: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of the sequences that end at each character, by length; first characters; sizes.
+def _sequences(urls: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sequences that end at each character, by length; first characters; sizes.
 
-    Row k holds the sequences of k + 1 characters, or -1 where the URL is too short for one.
+    Row k holds the sequences of k + 1 characters as numbers, no two of which are the same, or
+    -1 where the URL is too short for one.
     """
     framed = [b"\x02" + u + b"\x03" for u in urls]
     sizes = np.fromiter(map(len, framed), np.int64, len(framed))
     begins = np.cumsum(sizes) - sizes
-    text = np.frombuffer(b"".join(framed), np.uint8).astype(np.uint64)
+    text = np.frombuffer(b"".join(framed), np.uint8).astype(np.int64)
     within = np.arange(len(text)) - np.repeat(begins, sizes)
-    slots, code = np.full((ORDER + 1, len(text)), -1, np.int64), text.copy()
+    codes, code = np.full((ORDER + 1, len(text)), -1, np.int64), text.copy()
     for k in range(ORDER + 1):
         if k:
-            code[k:] |= text[:-k] << np.uint64(8 * k)
-        hashed = ((code + np.uint64(k << 50)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(45)
-        slots[k] = np.where(within >= k, hashed.astype(np.int64) % SLOTS, -1)
-    return slots, begins, sizes
+            code[k:] |= text[:-k] << (8 * k)
+        codes[k] = np.where(within >= k, code | k << 8 * (ORDER + 1), -1)
+    return codes, begins, sizes
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        slots, _, sizes = _slots(batch.column("url").cast(pa.binary()).to_pylist())
-        allowed = np.repeat(batch.column("allowed").to_numpy(zero_copy_only=False), sizes)
-        keys = np.where(slots >= 0, slots * 2 + allowed, -1)
-        keys, counts = np.unique(keys[keys >= 0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "found"])
-
-
-@dataclass
-class UrlModels:
-    """Character counts of blocked and allowed URLs, and the margin between them."""
-
-    counts: np.ndarray
-    totals: np.ndarray
-    margin: float = 0.0
-    smoothing: float = 2.0
-
-    def difference(self, urls: list[bytes]) -> np.ndarray:
-        """Log-likelihood as an allowed URL less that as a blocked one, for each character."""
-        slots, begins, sizes = _slots(urls)
-        likely = np.full((2, slots.shape[1]), 1 / 256)
-        for k in range(ORDER + 1):
-            here = np.flatnonzero(slots[k] >= 0)
-            context = self.counts[:, slots[k - 1][here - 1]] if k else self.totals[:, None]
-            # A context seen often speaks for itself; a rare one leans on the shorter one.
-            likely[:, here] = (np.minimum(self.counts[:, slots[k][here]], context) + self.smoothing * likely[:, here]) / (context + self.smoothing)
-        return np.add.reduceat(np.log(likely[1]) - np.log(likely[0]), begins) / sizes
+def _slices(urls: list[str | None], max_bytes: int = 1 << 20) -> Iterator[list[bytes]]:
+    """``urls`` in runs of about ``max_bytes``; a NULL URL counts as empty."""
+    run, size = [], 0
+    for url in urls:
+        run.append((url or "").encode())
+        size += len(run[-1])
+        if size >= max_bytes:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
-def url_difference(models: UrlModels):
-    """A column function for :meth:`UrlModels.difference`; a NULL URL counts as empty."""
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        allowed = batch.column("allowed").to_numpy(zero_copy_only=False)
+        begin = 0
+        for urls in _slices(batch.column("url").to_pylist()):
+            codes, _, sizes = _sequences(urls)
+            keys = np.where(codes >= 0, codes * 2 + np.repeat(allowed[begin : begin + len(urls)], sizes), -1)
+            keys, found = np.unique(keys[keys >= 0], return_counts=True)
+            begin += len(urls)
+            yield pa.RecordBatch.from_arrays([pa.array(keys >> 1), pa.array(np.where(keys & 1, 0, found)), pa.array(np.where(keys & 1, found, 0))], ["code", "blocked", "allowed"])
+
+
+def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each run of up to ``BLOCK`` rows a number of its own."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for begin in range(0, batch.num_rows, BLOCK):
+            part = batch.slice(begin, BLOCK)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(part.num_rows, number))], [*part.schema.names, "block"])
+            number += 1
 
-    def differences(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for urls in batches:
-            yield pd.Series(models.difference([(u or "").encode() for u in urls]) if len(urls) else [], dtype=float)
 
-    differences.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return pandas_udf(differences, "double")
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct sequences of each block."""
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        for block in np.unique(blocks):
+            urls = batch.filter(pa.array(blocks == block)).column("url").to_pylist()
+            codes = np.unique(np.concatenate([np.unique(_sequences(part)[0]) for part in _slices(urls)]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), block)), pa.array(codes)], ["block", "code"])
 
 
-def train(known: DataFrame) -> UrlModels | None:
-    """Count and calibrate on ``known`` (``url``, ``allowed``), all of its rows.
+def likelihood_difference(urls: list[bytes], known: pd.Index, counts: np.ndarray, totals: np.ndarray, smoothing: float = 2.0) -> np.ndarray:
+    """Log-likelihood as an allowed URL less that as a blocked one, for each character.
 
-    A fifth of the URLs, by hash, sets the margin: the one with the least mean error over the
-    two kinds. The others are counted. Without both kinds there is no model.
+    ``counts`` has a row for blocked and one for allowed URLs, with a column for each ``known``
+    sequence and a last one for all others.
+    """
+    codes, begins, sizes = _sequences(urls)
+    likely = np.full((2, codes.shape[1]), 1 / 256)
+    before = None
+    for k in range(ORDER + 1):
+        here = np.flatnonzero(codes[k] >= 0)
+        found = counts[:, known.get_indexer(codes[k])]
+        context = before[:, here - 1] if k else totals[:, None]
+        # A context seen often speaks for itself; a rare one leans on the shorter one.
+        likely[:, here] = (np.minimum(found[:, here], context) + smoothing * likely[:, here]) / (context + smoothing)
+        before = found
+    return np.add.reduceat(np.log(likely[1]) - np.log(likely[0]), begins) / sizes
+
+
+def _score_block(rows: pa.Table, counted: pa.Table, totals: np.ndarray) -> pa.Table:
+    counted = counted.group_by("code").aggregate([("blocked", "max"), ("allowed", "max")])
+    known = pd.Index(counted.column("code").to_numpy())
+    counts = np.zeros((2, len(known) + 1))
+    counts[0, :-1], counts[1, :-1] = counted.column("blocked_max").to_numpy(), counted.column("allowed_max").to_numpy()
+    found = [likelihood_difference(urls, known, counts, totals) for urls in _slices(rows.column("url").to_pylist())]
+    return rows.select(["page_id", "url", "known"]).append_column("difference", pa.array(np.concatenate([np.zeros(0), *found])))
+
+
+def with_difference(pages: DataFrame) -> DataFrame:
+    """``pages`` (``page_id``, ``url``, ``known``) with ``difference``, from all known URLs.
+
+    ``known`` tells whether a URL is allowed, or is NULL. A fifth of the known URLs, by hash, is
+    not counted. The counts are exact and stay in a table, which each block of URLs is joined to
+    by its distinct sequences, so no task holds more than its block needs. Without both kinds of
+    known URLs every difference is 0.
     """
-    ship_package(known.sparkSession)
-    known = known.select("url", "allowed").where("url IS NOT NULL AND allowed IS NOT NULL")
-    kept_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    counted = known.where(~kept_out).mapInArrow(_count, "key long, found long").groupBy("key").agg(F.sum("found").alias("found")).toPandas()
-    counts = np.zeros(2 * SLOTS)
-    counts[counted["key"].to_numpy(np.int64)] = counted["found"].to_numpy(float)
-    counts = np.ascontiguousarray(counts.reshape(SLOTS, 2).T)
-    if not counts.any(axis=1).all():
-        return None
-    models = UrlModels(counts, counts.sum(axis=1) / (ORDER + 1))
-    step = F.floor(url_difference(models)("url") * 200).cast("int")
-    seen = known.where(kept_out).groupBy("allowed", step.alias("step")).agg(F.count("*").alias("urls")).toPandas()
-    table = seen.pivot_table(index="step", columns="allowed", values="urls", fill_value=0).sort_index()
-    if table.shape[1] == 2:
-        wrong = (table[True].cumsum().shift(fill_value=0) / table[True].sum() + table[False][::-1].cumsum()[::-1] / table[False].sum()).to_numpy()
-        wrong = np.append(wrong, 1.0)
-        best = np.flatnonzero(wrong == wrong.min())
-        edges = np.append(table.index.to_numpy(), table.index[-1] + 1)
-        models.margin = float((edges[best[0]] + (edges[best[0] - 1] + 1 if best[0] else edges[best[0]])) / 400)
-    return models
+    ship_package(pages.sparkSession)
+    ensure_checkpoint_dir(pages.sparkSession)
+    pages = pages.mapInArrow(_number_blocks, "page_id long, url string, known boolean, block long").checkpoint()
+    learned = pages.where(F.col("url").isNotNull() & F.col("known").isNotNull() & ~kept_out()).select("url", F.col("known").alias("allowed"))
+    counts = learned.mapInArrow(_count, "code long, blocked long, allowed long").groupBy("code").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")).checkpoint()
+    totals = np.array(counts.agg(F.sum("blocked"), F.sum("allowed")).first(), float) / (ORDER + 1)
+    if not (totals > 0).all():
+        return pages.select("page_id", "url", "known", F.lit(0.0).alias("difference"))
+    asked = pages.select("block", "url").mapInArrow(_asked, "block long, code long").join(counts, "code")
+    score = lambda rows, counted: _score_block(rows, counted, totals)
+    return pages.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(score, "page_id long, url string, known boolean, difference double").checkpoint()
+
+
+def kept_out() -> Column:
+    """Whether a URL belongs to the fifth that sets the margin."""
+    return F.pmod(F.xxhash64("url"), F.lit(5)) == 0
+
+
+def best_margin(judged: DataFrame) -> float:
+    """The difference that tells known URLs apart with the least mean error over the two kinds."""
+    step = F.floor(F.col("difference") * 200).cast("int")
+    seen = judged.where(F.col("url").isNotNull() & F.col("known").isNotNull() & kept_out()).groupBy("known", step.alias("step")).agg(F.count("*").alias("urls")).toPandas()
+    table = seen.pivot_table(index="step", columns="known", values="urls", fill_value=0).sort_index()
+    if table.shape[1] < 2:
+        return 0.0
+    wrong = (table[True].cumsum().shift(fill_value=0) / table[True].sum() + table[False][::-1].cumsum()[::-1] / table[False].sum()).to_numpy()
+    wrong = np.append(wrong, 1.0)
+    best = np.flatnonzero(wrong == wrong.min())
+    edges = np.append(table.index.to_numpy(), table.index[-1] + 1)
+    return float((edges[best[0]] + (edges[best[0] - 1] + 1 if best[0] else edges[best[0]])) / 400)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
@@ -146,11 +188,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     ruled = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         ruled = F.when(F.col("rule") == rule, verdict).otherwise(ruled)
-    models = train(judged.where("rule IS NOT NULL").select("url", (ruled == "allow").alias("allowed")))
-    difference = url_difference(models)("url") if models else F.lit(0.0)
-    judged = judged.withColumn("difference", difference)
-    learned = F.when(F.col("difference") >= (models.margin if models else 0.0), "allow").otherwise("block")
-    return judged.select("page_id", "host", "path", "rule", F.coalesce(ruled, learned).alias("verdict"), "difference")
+    known = F.when(F.col("rule").isNotNull(), ruled == "allow")
+    scored = with_difference(judged.select("page_id", "url", known.alias("known")))
+    learned = F.when(F.col("difference") >= best_margin(scored), "allow").otherwise("block")
+    scored = scored.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
+    scored = scored.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    verdict = F.when(F.col("known"), "allow").when(~F.col("known"), "block").otherwise(learned)
+    return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "difference")
 
 
 def page_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 
 from quarry.llm.url_models import judge_urls
@@ -19,6 +21,30 @@ def test_rules_decide_and_models_judge_the_rest(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
+def test_differences_come_from_exact_counts(spark):
+    rng = np.random.default_rng(1)
+    urls = [f"http://a.{'org' if i % 2 else 'com/de'}/{rng.bytes(40).hex()}" for i in range(12_000)] + ["http://c.net/" + rng.bytes(8).hex() for _ in range(20)]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r for r in judge_urls(table).collect()}
+    kept_out = {r.page_id for r in table.where("pmod(xxhash64(url), 5) = 0").collect()}
+    counts = [Counter(), Counter()]
+    for i, url in enumerate(urls[:12_000]):
+        if i not in kept_out:
+            framed = f"\2{url}\3"
+            counts[i % 2].update(framed[j : j + k] for k in range(1, 6) for j in range(len(framed) - k + 1))
+    for i in range(12_000, 12_020):
+        framed, difference = f"\2{urls[i]}\3", 0.0
+        for sign, seen in zip((-1, 1), counts):
+            total = sum(n for s, n in seen.items()) / 5
+            for j in range(len(framed)):
+                likely = 1 / 256
+                for k in range(min(j, 4) + 1):
+                    context = seen[framed[j - k : j]] if k else total
+                    likely = (min(seen[framed[j - k : j + 1]], context) + 2 * likely) / (context + 2)
+                difference += sign * np.log(likely) / len(framed)
+        assert abs(got[i].difference - difference) < 1e-9
+
+
 def test_vector_groups_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(300, 16))
