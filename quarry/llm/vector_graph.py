@@ -27,6 +27,8 @@ from quarry.sources.tables import read_table
 BLOCK = 2048
 DEGREE, CANDIDATES, ALPHA = 24, 96, 1.2
 MAX_CLUSTERS, SAMPLE = 4096, 20_000
+#: Vectors with so many links at most are audited apart, as large groups are easier to find.
+FEW = 10
 
 
 def _unit(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[pa.RecordBatch]:
@@ -126,17 +128,41 @@ def search(queries: np.ndarray, x: np.ndarray, edges: np.ndarray, starts: np.nda
             visit(query[i : i + 50_000], row[i : i + 50_000])
 
 
-def _search_block(rows: pd.DataFrame, least: float, steps: int) -> pd.DataFrame:
-    targets, asking = rows[~rows["asks"]], rows[rows["asks"]]
-    if targets.empty or asking.empty:
-        return pd.DataFrame({"node": [], "found": [], "linked": []})
+def _look(queries: pd.DataFrame, targets: pd.DataFrame, least: float, steps: int) -> np.ndarray:
     x, nodes = _matrix(targets["unit"]), targets["node"].to_numpy()
     place = {n: i for i, n in enumerate(nodes.tolist())}
     lists = [[place[n] for n in found.tolist() if n in place] or [i] for i, found in enumerate(targets["edges"])]
     edges = np.array([e + [e[0]] * (max(map(len, lists)) - len(e)) for e in lists])
     medoids = np.unique((x @ cluster_centres(x, 16, 3).T).argmax(axis=0))
-    found = search(_matrix(asking["unit"]), x, edges, medoids, least, steps)
-    asks = asking["node"].to_numpy()
+    return search(_matrix(queries["unit"]), x, edges, medoids, least, steps)
+
+
+def meet_before(left: np.ndarray, right: np.ndarray, cluster: int) -> np.ndarray:
+    """Whether a row of ``left`` and one of ``right`` share a cluster with a lower number."""
+    lower = np.unique(left)
+    lower = lower[lower < cluster]
+    if not len(lower):
+        return np.zeros((len(left), len(right)), bool)
+
+    def members(clusters: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(lower, clusters), len(lower) - 1)
+        row, column = np.nonzero(lower[place] == clusters)
+        held = np.zeros((len(clusters), len(lower)), np.float32)
+        held[row, place[row, column]] = 1
+        return held
+
+    return members(left) @ members(right).T > 0
+
+
+def _search_blocks(rows: pd.DataFrame, least: float, steps: int) -> pd.DataFrame:
+    """Links between two blocks of a cluster, or within one, searched for from both ends."""
+    cluster, low, high = rows[["cluster", "low", "high"]].iloc[0]
+    left, right = rows[rows["block"] == low], rows[rows["block"] == high]
+    if left.empty or right.empty:
+        return pd.DataFrame({"node": [], "found": [], "linked": []})
+    found = _look(left, right, least, steps)
+    found |= found.T if low == high else _look(right, left, least, steps).T
+    asks, nodes = left["node"].to_numpy(), right["node"].to_numpy()
     found |= asks[:, None] == nodes[None, :]
     # Linked rows take the smallest place in their group, so one link for each will do.
     mine, group = found.any(axis=1), np.arange(len(nodes))
@@ -146,9 +172,12 @@ def _search_block(rows: pd.DataFrame, least: float, steps: int) -> pd.DataFrame:
         if (lower == group).all():
             break
         group = lower
-    count = found @ targets["copies"].to_numpy(np.int64)
+    # Two vectors may meet in several clusters; their link counts in the first of these.
+    found &= ~meet_before(np.stack(left["clusters"]), np.stack(right["clusters"]), cluster)
+    count = found @ right["copies"].to_numpy(np.int64)
+    back = found.T @ left["copies"].to_numpy(np.int64) if low != high else np.zeros(len(nodes), np.int64)
     return pd.DataFrame(
-        {"node": np.concatenate([asks, nodes]), "found": np.concatenate([count, np.zeros(len(nodes), np.int64)]),
+        {"node": np.concatenate([asks, nodes]), "found": np.concatenate([count, back]),
          "linked": np.concatenate([np.where(mine, nodes[group[np.minimum(of_query, len(nodes) - 1)]], asks), nodes[group]])}
     )
 
@@ -157,25 +186,51 @@ def _true_links(batches: Iterator[pa.RecordBatch], nodes: np.ndarray, queries: n
     found = np.zeros(len(nodes), np.int64)
     for batch in batches:
         if batch.num_rows:
-            found += (queries @ _matrix(batch.column("unit").to_pylist()).T >= least) @ batch.column("copies").to_numpy()
-    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(found)], ["node", "true"])
+            x, copies = _matrix(batch.column("unit").to_pylist()).T, batch.column("copies").to_numpy()
+            for i in range(0, len(queries), 500):
+                found[i : i + 500] += (queries[i : i + 500] @ x >= least) @ copies
+    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(found)], ["node", "links"])
+
+
+def true_links(classes: DataFrame, total: int, least: float, audited: int) -> DataFrame:
+    """Random vectors with links, and how many links (``links``) each has to other vectors.
+
+    Vectors with few links may be rare, so the sample grows up to 16 times ``audited`` until a
+    fifth of ``audited`` have few.
+    """
+    size = audited
+    while True:
+        checked = classes.orderBy(F.xxhash64("node", F.lit(1))).limit(size).toPandas()
+        count = functools.partial(_true_links, nodes=checked["node"].to_numpy(), queries=_matrix(checked["unit"]), least=least)
+        truth = classes.mapInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+        truth = truth.join(classes.select("node", "copies"), "node").select("node", "copies", (F.col("links") - F.col("copies")).alias("links")).where("links > 0").checkpoint()
+        if size >= min(total, 16 * audited) or truth.where(F.col("links") <= FEW).count() >= audited / 5:
+            return truth
+        size *= 4
+
+
+def least_recall(truth: DataFrame, found: DataFrame) -> float:
+    """The mean share of a vector's links that was found: of vectors with few links, or with many, whichever is less."""
+    share = (F.col("found") - F.col("copies")) / F.col("links")
+    means = truth.join(found, "node").groupBy(F.col("links") <= FEW).agg(F.avg(share).alias("share")).collect()
+    return min((r.share for r in means), default=1.0)
 
 
 def graph_links(classes: DataFrame, least: float, centres: np.ndarray, overlap: int, steps: int) -> DataFrame:
-    """``node``, ``found`` and ``linked`` from one search of all ``classes`` for one another."""
+    """``node``, ``found`` and ``linked`` from one search of all ``classes`` for one another.
+
+    Vectors are compared if they share a cluster, and a link counts at both of its ends.
+    """
     dealt = classes.mapInArrow(functools.partial(_deal, centres=centres, overlap=overlap), "node long, unit binary, copies long, clusters array<int>").checkpoint()
-    members = dealt.select("node", "unit", "copies", F.posexplode("clusters").alias("rank", "cluster"))
+    members = dealt.select("node", "unit", "copies", "clusters", F.explode("clusters").alias("cluster"))
     sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / (BLOCK * 0.8)).cast("int").alias("blocks"))
     members = members.join(F.broadcast(sizes), "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     edges = members.select("cluster", "block", "node", "unit").groupBy("cluster", "block").applyInPandas(_build, "node long, edges array<long>")
     edges = edges.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    targets = members.join(edges, "node").select("cluster", "block", others.alias("asking"), "node", "unit", "copies", "edges", F.lit(False).alias("asks"))
-    asking = members.where("rank = 0").select(
-        "cluster", others.alias("other"), F.col("block").alias("asking"), "node", "unit", "copies", F.array().cast("array<long>").alias("edges"), F.lit(True).alias("asks")
-    )
-    look = lambda rows: _search_block(rows, least, steps)
-    return targets.union(asking).groupBy("cluster", "block", "asking").applyInPandas(look, "node long, found long, linked long")
+    met = members.join(edges, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "unit", "copies", "clusters", "edges")
+    look = lambda rows: _search_blocks(rows, least, steps)
+    return met.groupBy("cluster", "low", "high").applyInPandas(look, "node long, found long, linked long")
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.9, recall: float = 0.99, audited: int = 500) -> DataFrame:
@@ -186,7 +241,8 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, recall: float = 0.99
     Equal vectors are searched once. Vectors that are NULL, zero, of another length than most, or
     hold NULL or non-finite numbers have no links and are groups of their own. Cluster centres
     come from 20,000 vectors at most; every vector is indexed and searched for. ``audited``
-    vectors are also compared with all others, and the search widens until its recall is met.
+    vectors or more are also compared with all others, and the search widens until it finds the
+    share ``recall`` of a vector's links on average, also for vectors with few links.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -200,16 +256,12 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, recall: float = 0.99
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
     sample = _matrix(classes.select("unit").sample(min(1.0, SAMPLE / total), 8).limit(SAMPLE).toPandas()["unit"]) if total > 100 else _matrix(classes.toPandas()["unit"])
     centres = cluster_centres(sample, max(1, min(MAX_CLUSTERS, total // 1000)))
-    checked = classes.orderBy(F.xxhash64("node", F.lit(1))).limit(audited).toPandas()
-    nodes, queries = checked["node"].to_numpy(), _matrix(checked["unit"])
-    brute = classes.mapInArrow(functools.partial(_true_links, nodes=nodes, queries=queries, least=least), "node long, true long")
-    truth = brute.groupBy("node").agg(F.sum("true").alias("true")).checkpoint()
+    truth = true_links(classes, total, least, audited)
     overlap, steps = 3, 48
     while True:
         links = graph_links(classes, least, centres, min(overlap, len(centres)), steps).checkpoint()
         found = links.groupBy("node").agg(F.sum("found").alias("found"))
-        measured = truth.join(found, "node").agg(F.sum("true") - F.count("*"), F.sum("found") - F.count("*")).first()
-        if measured[1] >= recall * measured[0] or (overlap >= len(centres) and steps >= BLOCK):
+        if least_recall(truth, found) >= recall or (overlap >= len(centres) and steps >= BLOCK):
             break
         overlap, steps = 2 * overlap, 2 * steps
     groups = connected_components(links.select(F.col("node").alias("a"), F.col("linked").alias("b")))

@@ -58,3 +58,17 @@ def test_vector_groups_equal_brute_force(spark):
     assert got[139].component_id == 0 and got[140].component_id == 1 and not got[140].kept
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(900, 905))
     assert similar_vectors(spark.createDataFrame([], "vec_id long, vector array<double>")).count() == 0
+
+
+def test_large_groups_do_not_hide_lost_pairs(spark):
+    rng = np.random.default_rng(7)
+    groups = np.repeat(rng.normal(size=(12, 32)), 400, axis=0) + rng.normal(size=(4800, 32)) * 0.05
+    first = rng.normal(size=(600, 32))
+    x = np.concatenate([groups, first, first + rng.normal(size=first.shape) * 0.4])
+    got = {r.vec_id: r.n_links for r in similar_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    found = np.array([got[i] for i in range(len(x))])
+    pairs = np.flatnonzero(true == 1)
+    assert len(pairs) > 500 and found[pairs].mean() >= 0.98 and (found <= true).all()
+    assert (found[4800:5400] == found[5400:]).all()
