@@ -23,12 +23,21 @@ BUCKETS = 512
 ENCODED = 16
 ATTENTION = 8
 PASSAGE_WORDS = 40
+#: Passages that one text gives to the training at most; scores use all.
 MAX_PASSAGES = 32
 
 
 def passage_starts(words: int) -> np.ndarray:
-    """Where a text's passages start: each has at least 40 words, and there are 32 at most."""
-    return np.arange(0, max(1, words), max(PASSAGE_WORDS, -(-words // MAX_PASSAGES)))
+    """Where a text's passages of 40 words start; the last may be shorter."""
+    return np.arange(0, max(1, words), PASSAGE_WORDS)
+
+
+def training_words(words: list[bytes]) -> list[bytes]:
+    """The words of 32 passages spread evenly over a text, or all words of a shorter one."""
+    starts = passage_starts(len(words))
+    if len(starts) <= MAX_PASSAGES:
+        return words
+    return [w for i in np.linspace(0, len(starts) - 1, MAX_PASSAGES).astype(int) for w in words[starts[i] : starts[i] + PASSAGE_WORDS]]
 
 
 def repeated_share(same: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -94,7 +103,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text in batch.column("text").cast(pa.binary()).to_pylist():
-            words = (text or b"").split()
+            words = training_words((text or b"").split())
             starts = passage_starts(len(words))
             word, bucket = word_grams(words, BUCKETS)
             passage = np.searchsorted(starts, word, "right") - 1
@@ -108,8 +117,8 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> AttentionModel | None:
     """Fit the model on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``label``).
 
-    At most about ``per_label`` whole texts with label 1 and as many with label 0 take part,
-    each as at most 32 passage vectors. Other labels and NULLs are passed over. Without both
+    At most about ``per_label`` texts with label 1 and as many with label 0 take part, each with
+    at most 32 passages. Other labels and NULLs are passed over. Without both
     labels there is nothing to tell apart, and no model.
     """
     ship_package(docs.sparkSession)

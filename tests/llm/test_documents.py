@@ -156,3 +156,10 @@ def test_quality_is_learned_from_document_labels(spark, nothing):
     assert np.mean([(scores[i] >= 0.5) == (i % 2 == 1) for i in range(150, 200)]) >= 0.9
     assert all(0 <= s <= 1 for s in scores.values()) and len(scores) == 202
     assert passage_quality.train(nothing, labels) is None
+
+
+def test_passages_stay_short_in_long_texts():
+    assert set(np.diff(passage_quality.passage_starts(20_000))) == {40}
+    words = [str(i).encode() for i in range(20_000)]
+    taken = passage_quality.training_words(words)
+    assert len(taken) == 32 * 40 and (taken[0], taken[-1]) == (words[0], words[-1])
