@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -120,7 +120,7 @@ class SuffixOrder:
     and each symbol are in memory.
     """
 
-    def __init__(self, pieces: list[bytes]):
+    def __init__(self, pieces: Sequence[bytes]):
         self.n = self.length = len(pieces)
         self.text = np.frombuffer(b"".join(pieces), np.uint8)
         self.sizes = np.fromiter(map(len, pieces), np.int64, self.n)
@@ -220,7 +220,7 @@ class SuffixOrder:
         return found
 
 
-def first_documents(pieces: list[bytes], documents: np.ndarray, length: int = LENGTH) -> np.ndarray:
+def first_documents(pieces: Sequence[bytes], documents: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """For each piece (row) and start in it (column), the smallest document with that string.
 
     ``documents`` gives each piece's own. Starts without a whole string hold ``NO_ID``.
@@ -287,6 +287,11 @@ def _wanted(batch: pa.RecordBatch, document: np.ndarray, anchor: np.ndarray) ->
     return (names[place] == anchor) & np.isin(document * len(names) + place, pairs)
 
 
+def _piece_ids(pieces: Sequence[bytes]) -> np.ndarray:
+    """48-bit hashes; with the anchor they tell pieces apart."""
+    return (np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces)) >> np.uint64(16)).astype(np.int64)
+
+
 def _cut(batches: Iterator[pa.RecordBatch], common: Broadcast, with_bytes: bool) -> Iterator[pa.RecordBatch]:
     """The pieces of each text whose anchor is listed for it.
 
@@ -306,7 +311,7 @@ def _cut(batches: Iterator[pa.RecordBatch], common: Broadcast, with_bytes: bool)
         at = (ends - np.diff(ends, prepend=0))[document] + start
         data = text.tobytes()
         strings = [data[a:b] for a, b in zip(at.tolist(), (at + count + LENGTH - 1).tolist())]
-        ids = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(strings)).astype(np.int64)
+        ids = _piece_ids(strings)
         anchor = np.where(alone, ids, anchor)
         keys, documents = (batch.column(c).to_numpy()[document] for c in ("key", "document"))
         if not with_bytes:
@@ -320,45 +325,49 @@ def _cut(batches: Iterator[pa.RecordBatch], common: Broadcast, with_bytes: bool)
         first = order[fresh]
         uses = np.diff(np.append(np.flatnonzero(fresh), len(order)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor[first]), pa.array(ids[first]), pa.array([strings[i] for i in first.tolist()], pa.binary()), pa.array(documents[first]), pa.array(uses)],
-            ["anchor", "piece_id", "piece", "document", "uses"],
+            [pa.array(anchor[first]), pa.array([strings[i] for i in first.tolist()], pa.binary()), pa.array(documents[first]), pa.array(uses)],
+            ["anchor", "piece", "document", "uses"],
         )
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Order pieces, sorted by anchor and id, and list the first document of each string."""
-    known: dict[bytes, list[int]] = {}
+    """Order pieces, sorted by anchor, and list the first document of each string."""
+    known: dict[tuple[int, bytes], list[int]] = {}
     last = None
     for batch in batches:
-        for anchor, piece_id, piece, document, uses in zip(*(c.to_pylist() for c in batch.columns)):
+        for anchor, piece, document, uses in zip(*(c.to_pylist() for c in batch.columns)):
             if anchor != last and len(known) >= PIECES_AT_ONCE:
                 yield _first_runs(known)
                 known = {}
             last = anchor
-            if (found := known.get(piece)) is None:
-                known[piece] = [anchor, piece_id, document, uses]
+            if (found := known.get((anchor, piece))) is None:
+                known[anchor, piece] = [document, uses]
             else:
-                found[2], found[3] = min(found[2], document), found[3] + uses
+                found[0], found[1] = min(found[0], document), found[1] + uses
     if known:
         yield _first_runs(known)
 
 
-def _first_runs(known: dict[bytes, list[int]]) -> pa.RecordBatch:
+def _first_runs(known: dict[tuple[int, bytes], list[int]]) -> pa.RecordBatch:
     """Runs of starts with one first document; pieces from which nothing can go are left out."""
-    anchor, ids, documents, uses = np.array(list(known.values()), np.int64).T
-    first = first_documents(list(known), documents)
+    anchors, pieces = zip(*known)
+    documents, uses = np.array(list(known.values()), np.int64).T
+    first = first_documents(pieces, documents)
     whole = first != NO_ID
-    matters = (uses > 1) | np.any(whole & (first < documents[:, None]), axis=1)
-    anchor, ids, first, whole = anchor[matters], ids[matters], first[matters], whole[matters]
+    matters = np.flatnonzero((uses > 1) | np.any(whole & (first < documents[:, None]), axis=1))
+    first, whole = first[matters], whole[matters]
     change = np.ones(first.shape, bool)
     change[:, 1:] = (first[:, 1:] != first[:, :-1]) | (whole[:, 1:] != whole[:, :-1])
     piece, begin = np.nonzero(change)
-    end = np.where(np.append(piece[1:] == piece[:-1], False), np.append(begin[1:], 0), first.shape[1])
+    end = np.where(np.diff(piece, append=-1) == 0, np.append(begin[1:], 0)[: len(begin)], first.shape[1])
     keep = whole[piece, begin]
     piece, begin, end = piece[keep], begin[keep], end[keep]
     runs = pa.StructArray.from_arrays([pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(first[piece, begin])], ["begin", "end", "document"])
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(piece, minlength=len(ids)))]).astype(np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(ids), pa.ListArray.from_arrays(pa.array(offsets), runs)], ["anchor", "piece_id", "runs"])
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(piece, minlength=len(matters)))]).astype(np.int32)
+    names = [pieces[i] for i in matters.tolist()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.array(anchors)[matters]), pa.array(_piece_ids(names)), pa.ListArray.from_arrays(pa.array(offsets), runs)], ["anchor", "piece_id", "runs"]
+    )
 
 
 def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -396,7 +405,7 @@ def _spans(docs: DataFrame, texts: DataFrame, common_rows: int | None) -> DataFr
     common = spark.sparkContext.broadcast(common.column("anchor").to_numpy())
     wanted = texts.join(shared.groupBy("key").agg(F.collect_set("anchor").alias("anchors")), "key")
     cut = lambda with_bytes: functools.partial(_cut, common=common, with_bytes=with_bytes)
-    pieces = wanted.mapInArrow(cut(True), "anchor long, piece_id long, piece binary, document long, uses long")
+    pieces = wanted.mapInArrow(cut(True), "anchor long, piece binary, document long, uses long")
     compared = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare, "anchor long, piece_id long, runs array<struct<begin: int, end: int, document: long>>"
     )
