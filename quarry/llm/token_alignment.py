@@ -28,8 +28,8 @@ from quarry.sources.tables import read_table
 
 #: A blank with another character on both sides: no token of either kind reaches across.
 CUT = re.compile(r"(?<=[^ ]) (?=[^ ])")
-#: Text and links that a worker remembers; beyond either it starts anew.
-MAX_STRETCH_BYTES, MAX_LINKS = 32 << 20, 6_000_000
+#: How much a worker remembers: the characters of its stretches, and this for each one's alignment.
+MAX_SIZE, ALIGNMENT_SIZE = 24 << 20, 100
 ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, link_a array<int>, link_b array<int>"
 
 
@@ -144,12 +144,12 @@ class Stretches(dict):
     def __missing__(self, stretch: str) -> int:
         number = self[stretch] = len(self)
         self.fresh.append(stretch)
-        self.size += len(stretch)
+        self.size += len(stretch) + ALIGNMENT_SIZE
         return number
 
     def look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all stretches, text after text, and how many each text has."""
-        if self.size > MAX_STRETCH_BYTES or len(self.links) > MAX_LINKS:
+        if self.size > MAX_SIZE:
             self.forget()
         numbers = [list(map(self.__getitem__, CUT.split(t) if "  " in t or t[0] == " " or t[-1] == " " else t.split(" "))) for t in texts]
         if self.fresh:
