@@ -9,6 +9,7 @@ its checkpoints.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,10 @@ from quarry.sources.tables import read_table
 from quarry.streaming.logs import (
     decode_json,
     is_json_object,
+    keep_changed_state,
     land_log_segments,
     log_stream,
+    readable_utf8,
     repeatable_unit_score,
     run_available,
     utf8,
@@ -34,8 +37,10 @@ def _landed(spark: SparkSession, data_dir: str, out: str | None, label: str, max
     root = out or shared_folder(spark, label)
     log = f"{root}/log"
     try:
-        spark.read.parquet(log).limit(1).collect()
-    except Exception:
+        spark.read.parquet(log)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         land_log_segments(read_table(spark, data_dir, "topic_log"), log, max_rows)
     return root, log
 
@@ -162,33 +167,43 @@ def account_state_compaction_job(spark: SparkSession, data_dir: str, out: str |
     """Newest value per account key, tombstones deleting keys, kept as streaming state.
 
     A streaming arg-max aggregate keeps one row of state per key in the state store, which
-    the checkpoint carries across micro-batches and restarts. Each micro-batch writes the
-    full compacted table as its own version folder; the newest version is the result.
+    the checkpoint carries across micro-batches and restarts. Only a missing value deletes a
+    key; bytes that are not valid text stay, with replacement characters.
     """
     root, log = _landed(spark, data_dir, out, "account-compaction")
     s = log_stream(spark, log, "account-state").where(F.col("key").isNotNull())
-    newest = s.groupBy(utf8("key").alias("key")).agg(
-        F.max(F.struct("partition", "offset", utf8("value").alias("value"))).alias("n")
+    newest = s.groupBy("key").agg(F.max(F.struct("partition", "offset", "value")).alias("n"))
+    table = keep_changed_state(newest, ["key"], f"{root}/compacted", f"{root}/checkpoints/compaction")
+    return table.where(F.col("n.value").isNotNull()).select(
+        readable_utf8("key").alias("key"), readable_utf8("n.value").alias("value"), F.col("n.partition").alias("partition"), F.col("n.offset").alias("offset")
     )
-    target = f"{root}/compacted"
 
-    def write_version(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/version={batch_id:012d}")
 
-    q = (
-        newest.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{root}/checkpoints/compaction")
-        .foreachBatch(write_version)
-        .trigger(availableNow=True)
-        .start()
+def device_hourly_readings_job(spark: SparkSession, data_dir: str, out: str | None = None, segments_per_batch: int = 1) -> DataFrame:
+    """Readings per device, sensor and hour: how many, their mean, lowest and highest value.
+
+    Two streams run one after the other. The first sets unusable messages aside and drops
+    re-deliveries, for which its state remembers every reading it has let through. The second
+    keeps the sums of each hour as state, so a late reading changes its own hour, however
+    late it comes.
+    """
+    root, log = _landed(spark, data_dir, out, "device-hours")
+    text = utf8("value")
+    messages = log_stream(spark, log, "device-readings", segments_per_batch).select(
+        "partition", "offset", "value", is_json_object(text).alias("_ok"), decode_json(F.col("value"), READING_SCHEMA).alias("m")
     )
-    q.awaitTermination()
-    versions = spark.read.parquet(target)
-    latest = versions.agg(F.max("version")).first()[0]
-    table = versions.where(F.col("version") == latest)
-    return table.where(F.col("n.value").isNotNull()).select(
-        "key", F.col("n.value").alias("value"), F.col("n.partition").alias("partition"), F.col("n.offset").alias("offset")
+    written = F.when(F.col("m.timestamp").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"), F.col("m.timestamp"))
+    taken_at = written.try_cast("timestamp_ntz")
+    usable = F.col("_ok") & taken_at.isNotNull() & F.col("m.device_id").isNotNull() & F.col("m.sensor_id").isNotNull() & F.col("m.value").isNotNull()
+    checked = messages.withColumn("_ok", F.coalesce(usable, F.lit(False)))
+    _quarantine(checked, root)
+    readings = checked.where("_ok").select(taken_at.alias("taken_at"), "m.device_id", "m.sensor_id", "m.value").dropDuplicates()
+    run_available(readings, f"{root}/readings", f"{root}/checkpoints/readings")
+    once = spark.readStream.schema("taken_at timestamp_ntz, device_id int, sensor_id int, value int").parquet(f"{root}/readings")
+    hours = once.groupBy("device_id", "sensor_id", F.date_trunc("hour", "taken_at").cast("timestamp_ntz").alias("hour_start")).agg(
+        F.count("value").alias("readings"), F.avg("value").alias("mean_value"), F.min("value").alias("min_value"), F.max("value").alias("max_value")
     )
+    return keep_changed_state(hours, ["device_id", "sensor_id", "hour_start"], f"{root}/hours", f"{root}/checkpoints/hours")
 
 
 def topic_partition_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,3 +282,15 @@ FROM topic_log GROUP BY 1, 2
 """
 
 TOPIC_REPLAY_ARCHIVE_SQL = 'SELECT key, value, topic, "partition", "offset", timestamp FROM topic_log'
+
+DEVICE_HOURLY_READINGS_SQL = f"""
+WITH m AS (SELECT decode(value) AS v FROM topic_log WHERE topic = 'device-readings' AND value IS NOT NULL AND {_OBJ}),
+r AS (SELECT DISTINCT CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMP) AS taken_at, CAST(json_extract(v, '$.device_id') AS INTEGER) AS device_id,
+        CAST(json_extract(v, '$.sensor_id') AS INTEGER) AS sensor_id, CAST(json_extract(v, '$.value') AS INTEGER) AS value
+      FROM m WHERE regexp_full_match(json_extract_string(v, '$.timestamp'), '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d')
+        AND json_type(v, '$.device_id') IN ('UBIGINT', 'BIGINT') AND json_type(v, '$.sensor_id') IN ('UBIGINT', 'BIGINT')
+        AND json_type(v, '$.value') IN ('UBIGINT', 'BIGINT'))
+SELECT device_id, sensor_id, date_trunc('hour', taken_at) AS hour_start, count(*) AS readings, avg(value) AS mean_value,
+  min(value) AS min_value, max(value) AS max_value
+FROM r GROUP BY 1, 2, 3
+"""

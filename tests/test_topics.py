@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows
 from quarry.plans import topics as T
+from quarry.streaming.logs import LOG_SCHEMA, land_log_segments
 
 CASES = [
     (T.click_filter_stream_job, T.CLICK_FILTER_STREAM_SQL),
@@ -17,6 +18,7 @@ CASES = [
     (T.large_purchase_publish_job, T.LARGE_PURCHASE_PUBLISH_SQL),
     (T.stream_avro_round_trip_job, T.STREAM_AVRO_ROUND_TRIP_SQL),
     (T.account_state_compaction_job, T.ACCOUNT_STATE_COMPACTION_SQL),
+    (T.device_hourly_readings_job, T.DEVICE_HOURLY_READINGS_SQL),
     (T.topic_partition_stats_job, T.TOPIC_PARTITION_STATS_SQL),
     (T.topic_replay_archive_job, T.TOPIC_REPLAY_ARCHIVE_SQL),
 ]
@@ -64,3 +66,54 @@ def test_redacted_output_holds_no_email(spark, sf001):
     assert "email" not in df.columns
     hits = df.where(F.concat_ws("|", *[F.col(c).cast("string") for c in df.columns]).contains("@"))
     assert hits.count() == 0
+
+
+def made_up_log(spark, folder, topic, messages):
+    """A log of invented messages ``(key, value)``, all in one partition."""
+    rows = [(k, v, topic, 0, i, None, 0) for i, (k, v) in enumerate(messages)]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{folder}/topic_log.parquet")
+    return str(folder)
+
+
+def test_only_missing_values_delete_an_account(spark, tmp_path):
+    log = [(b"a", b"1"), (b"b", b"1"), (b"a", b"\xff2"), (b"b", None), (b"\xfe", b"3"), (b"\xfe\xfe", b"4")]
+    found = T.account_state_compaction_job(spark, made_up_log(spark, tmp_path, "account-state", log)).collect()
+    assert {r.offset: r.value for r in found} == {2: "\ufffd2", 4: "3", 5: "4"}
+
+
+def test_decoder_checks_types_and_trailing_text(spark, tmp_path):
+    log = [
+        b'{"email": "a", "uri": "/", "number": 200}', b'{"email": 5, "uri": {"x": 1}, "number": 201}', b'{"email": "a", "number": 202} junk',
+        b'{"number": 203} {"number": 204}', b'{"number": 205}]', b'{"number": 206}, {"number": 207}', b' {"email": "b", "number": 208} ', b"[208]",
+    ]
+    folder = made_up_log(spark, tmp_path, "click-events", [(None, v) for v in log])
+    out = str(tmp_path / "out")
+    found = {r.offset: (r.email, r.uri, r.number) for r in T.click_filter_stream_job(spark, folder, out=out).collect()}
+    assert found == {0: ("a", "/", 200), 1: (None, None, 201), 6: ("b", None, 208)}
+    assert {r.offset for r in spark.read.parquet(f"{out}/quarantine").collect()} == {2, 3, 4, 5, 7}
+
+
+def test_hourly_readings_do_not_depend_on_order_or_restarts(spark, tmp_path):
+    reading = lambda t, d, v: f'{{"timestamp": "2024-01-05T{t}", "device_id": {d}, "sensor_id": 0, "value": {v}}}'.encode()
+    good = [reading("10:00:00", 1, 4), reading("11:59:59", 1, 6), reading("10:59:59", 1, 9), reading("10:00:00", 1, 4), reading("10:00:00", 2, 4)]
+    bad = [None, b"{}", reading("10:00:00", '"1"', 4), reading("25:00:00", 1, 4), reading("10:00", 1, 4)]
+    expected = {(1, 10): (2, 6.5, 4, 9), (1, 11): (1, 6.0, 6, 6), (2, 10): (1, 4.0, 4, 4)}
+    for name, log in (("a", good + bad), ("b", bad + good[::-1])):
+        folder = made_up_log(spark, tmp_path / name, "device-readings", [(None, v) for v in log])
+        out = str(tmp_path / name / "out")
+        for _ in range(2):
+            rows = T.device_hourly_readings_job(spark, folder, out=out).collect()
+            assert {(r.device_id, r.hour_start.hour): (r.readings, r.mean_value, r.min_value, r.max_value) for r in rows} == expected
+        assert spark.read.parquet(f"{out}/quarantine").count() == len(bad)
+
+
+def test_late_readings_arrive_in_a_later_segment(spark, sf001, tmp_path):
+    """Landing more of the log between two runs gives the result of the whole log."""
+    whole = T.device_hourly_readings_job(spark, sf001)
+    log = spark.read.parquet(f"{sf001}/topic_log.parquet").where("topic = 'device-readings'")
+    out = str(tmp_path / "out")
+    land_log_segments(log.where("offset % 3 = 1"), f"{out}/log", 500)
+    T.device_hourly_readings_job(spark, sf001, out=out, segments_per_batch=3)
+    log.where("offset % 3 <> 1").write.mode("append").parquet(f"{out}/log")
+    again = T.device_hourly_readings_job(spark, sf001, out=out)
+    assert whole.exceptAll(again).count() == again.exceptAll(whole).count() == 0
