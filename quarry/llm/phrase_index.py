@@ -140,7 +140,11 @@ def _search(batches: Iterator[pa.RecordBatch], phrases: Phrases, slop: int) -> I
             # Windows of one item that touch each other become a single match.
             order = np.lexsort((start, item, row))
             row, item, start, end = row[order], item[order], start[order], end[order]
-            joined = (row[1:] == row[:-1]) & (item[1:] == item[:-1]) & (start[1:] <= end[:-1])
+            same = (row[1:] == row[:-1]) & (item[1:] == item[:-1])
+            # The furthest end so far: a short phrase may lie within a longer one of its item.
+            lift = np.concatenate([[0], np.cumsum(~same)])[: len(row)] << 32
+            end = np.maximum.accumulate(end + lift) - lift
+            joined = same & (start[1:] <= end[:-1])
             first = np.flatnonzero(np.concatenate([[True], ~joined])) if len(row) else np.zeros(0, np.int64)
             end = end[np.append(first[1:], len(row)) - 1] if len(row) else end
             row, item, start = row[first], item[first], start[first]

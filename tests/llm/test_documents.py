@@ -127,6 +127,14 @@ def test_groups_equal_brute_force(docs, nothing):
     assert ngram_join.similar_groups(nothing).count() == 0
 
 
+def test_repeated_item_ids_keep_the_longest_match(spark):
+    words = "a b c d e f g h i j k l m".split()
+    docs = spark.createDataFrame([(1, " ".join(["x", *words, "y"]))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words)), (7, "c d"), (7, "k l")], "item_id long, text string")
+    found = phrase_index.benchmark_contamination(docs, items).first()
+    assert (found.n_words, found.n_hit, found.n_items, found.contaminated) == (15, 13, 1, True)
+
+
 def test_phrases_and_near_phrases(spark, docs, nothing):
     index = phrase_index.write_index(spark.createDataFrame([(1, "x One, two three four y"), (2, "one two big three four"), (3, None)], "doc_id long, text string"), shared_folder(spark, "test"))
     items = spark.createDataFrame([(7, "one two three four"), (8, ""), (9, None)], "item_id long, text string")
