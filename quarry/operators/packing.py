@@ -57,16 +57,27 @@ def greedy_block_starts(items: DataFrame, budget: int) -> DataFrame:
         F.col("k").alias("i"), F.greatest(F.col("pos") - F.col("k") - 1, F.col("k") + 1).alias("nxt")
     )
     nxt = nxt.checkpoint()
-    jump = nxt.select("i", F.col("nxt").alias("j"))
+    return reachable_from_first(nxt.select("i", F.col("nxt").alias("j")), n, n).join(nxt, "i")
+
+
+def reachable_from_first(jump: DataFrame, n: int, longest: int) -> DataFrame:
+    """Every ``i`` below ``n`` that following ``jump`` (``i`` to ``j``) from 0 comes to, 0
+    included, in at most ``longest`` steps.
+
+    Each turn doubles the length of the jumps, so a chain takes as many turns as its length
+    has binary digits.
+    """
+    spark = jump.sparkSession
+    ensure_checkpoint_dir(spark)
     reached = spark.createDataFrame([(0,)], "i bigint")
     step = 1
-    while step <= n:
+    while step <= longest:
         hop = reached.join(jump, "i").select(F.col("j").alias("i"))
         reached = reached.unionByName(hop).where(F.col("i") < n).distinct().checkpoint()
-        if step * 2 <= n:
+        if step * 2 <= longest:
             twice = jump.alias("a").join(jump.alias("b"), F.col("a.j") == F.col("b.i"), "left").select(
                 F.col("a.i").alias("i"), F.coalesce(F.col("b.j"), F.lit(n)).alias("j")
             )
             jump = twice.checkpoint()
         step *= 2
-    return reached.join(nxt, "i")
+    return reached
