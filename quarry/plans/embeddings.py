@@ -21,6 +21,17 @@ def l2_norm(v: Column) -> Column:
     return F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + F.coalesce(x.cast("double") * x.cast("double"), F.lit(0.0))))
 
 
+def polar_distance(r1: Column, t1: Column, r2: Column, t2: Column) -> Column:
+    """Straight-line distance of two points given by radius and angle (in radians)."""
+    return F.hypot(r1 * F.cos(t1) - r2 * F.cos(t2), r1 * F.sin(t1) - r2 * F.sin(t2))
+
+
+def polar_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four elements of each vector, read as two points in polar coordinates."""
+    parts = [F.get("embedding", F.lit(i)).cast("double") for i in range(4)]
+    return read_table(spark, data_dir, "embeddings").select("vec_id", polar_distance(*parts).alias("distance"))
+
+
 def weighted_activation(v: Column, weights: Sequence[float] | None = None, scale: float = 255.0) -> Column:
     """``tanh(v_i / scale * w_i)`` element-wise; weights default to 1."""
     if weights is None:
@@ -256,3 +267,9 @@ def sequence_scores_job(spark: SparkSession, data_dir: str, length_penalty: floa
     emb = read_table(spark, data_dir, "embeddings")
     scaled = emb.select("vec_id", F.transform("embedding", lambda x: F.least(x.cast("double") / 255.0, F.lit(1.0))).alias("probs"))
     return sequence_scores(scaled, "probs", 2, length_penalty)
+
+
+POLAR_DISTANCE_SQL = """
+WITH p AS (SELECT vec_id, CAST(embedding[1] AS DOUBLE) AS r1, CAST(embedding[2] AS DOUBLE) AS t1, CAST(embedding[3] AS DOUBLE) AS r2, CAST(embedding[4] AS DOUBLE) AS t2 FROM embeddings)
+SELECT vec_id, sqrt((r1 * cos(t1) - r2 * cos(t2)) ** 2 + (r1 * sin(t1) - r2 * sin(t2)) ** 2) AS distance FROM p
+"""

@@ -30,14 +30,14 @@ def image_header(width: int) -> str:
 
 
 def write_image_lines(images: DataFrame, folder: str, pixels_col: str = "embedding", width: int = PIXELS) -> None:
-    """Images as ``label,p0,...,pN,vec_id`` lines under a header line; floats are written in
+    """Images as ``label,p0,...,pN,vec_id`` lines, with a header line in each file; floats are written in
     the shortest text that reads back to the same float."""
     # NULL labels and pixels are written as empty fields, so every line keeps its width.
     values = F.array_join(F.transform(F.col(pixels_col), lambda x: x.cast("string")), ",", "")
     line = F.concat_ws(",", F.coalesce(F.col("label").cast("string"), F.lit("")), values, F.col("vec_id").cast("string"))
-    rows = images.where(F.col(pixels_col).isNotNull()).select(line.alias("value"))
-    header = images.sparkSession.createDataFrame([(image_header(width),)], "value string")
-    header.unionByName(rows).coalesce(max(1, rows.rdd.getNumPartitions())).write.mode("overwrite").text(folder)
+    rows = images.where(F.col(pixels_col).isNotNull()).select(line.alias(image_header(width)))
+    # The line is one column to the writer, whose name it puts at the top of every file.
+    rows.write.mode("overwrite").options(header=True, sep="\u0001", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(folder)
 
 
 def scan_image_lines(spark: SparkSession, folder: str, height: int = SIDE, width: int = SIDE, channels: int = 1) -> DataFrame:

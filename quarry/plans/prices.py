@@ -204,10 +204,12 @@ def declare_csv_table(spark: SparkSession, name: str, folder: str) -> None:
     )
 
 
-def csv_round_trip_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def csv_round_trip_job(spark: SparkSession, data_dir: str, folder: str | None = None, files: int | None = None) -> DataFrame:
     """Land the bars as CSV under the shared folder, declare the table, read it back typed."""
     target = folder or f"{shared_root(spark)}/quarry/{CSV_TABLE}"
-    land_csv(read_table(spark, data_dir, "price_bars").select(*BAR_COLUMNS), target)
+    bars = read_table(spark, data_dir, "price_bars").select(*BAR_COLUMNS)
+    # A small table is one partition; loaders share the work only over several files.
+    land_csv(bars, target, files or max(4, bars.rdd.getNumPartitions()))
     # A table belongs to one folder, so its name carries the folder's checksum.
     table = f"{CSV_TABLE}_{zlib.crc32(target.encode()):08x}"
     declare_csv_table(spark, table, target)

@@ -30,16 +30,17 @@ def normal_region(c: str = "region"):
     return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
 
 
+def second_of_day(c: str):
+    return 3600 * F.hour(c) + 60 * F.minute(c) + F.second(c)
+
+
 def clean_durations(rides: DataFrame, keep_all: bool = False) -> DataFrame:
     """Parsed start and end times, overnight ends moved a day on, and the duration in
     seconds. Rides with a missing time or zero length are dropped unless ``keep_all``."""
-    start = plain_timestamp("start_time").cast("timestamp_ntz")
-    end = plain_timestamp("end_time").cast("timestamp_ntz")
+    start, end = plain_timestamp("start_time"), plain_timestamp("end_time")
     typed = rides.select("*", start.alias("start_ts"), end.alias("_end"))
     fixed = F.when(F.col("_end") < F.col("start_ts"), F.col("_end") + F.expr("INTERVAL 1 DAY")).otherwise(F.col("_end"))
-    timed = typed.withColumn("end_ts", fixed).withColumn(
-        "duration_s", (F.unix_micros(F.col("end_ts").cast("timestamp")) - F.unix_micros(F.col("start_ts").cast("timestamp"))) / 1e6
-    )
+    timed = typed.withColumn("end_ts", fixed).withColumn("duration_s", 86400 * F.datediff("end_ts", "start_ts") + second_of_day("end_ts") - second_of_day("start_ts"))
     usable = F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & (F.col("end_ts") != F.col("start_ts"))
     if keep_all:
         timed = timed.withColumn("duration_s", F.when(usable, F.col("duration_s")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import clean_int_text
@@ -40,6 +40,21 @@ def fail_bit_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.groupBy(*GROUP_KEYS, "fbc").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def failure_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sectors with at least so many failing bits (``sfr``) against the bit error rate
+    (``ber``), for each group and each count read in it.
+
+    Readings are counted per group and count before the window, which so sees each count once.
+    """
+    raw = sectors(spark, data_dir).select(*GROUP_KEYS, F.explode(F.array(*SECTOR_COLS)).alias("raw"))
+    digits = F.regexp_replace("raw", r"^\s+|\s+$", "")
+    counts = raw.where(digits.rlike("^[0-9]{1,18}$")).groupBy(*GROUP_KEYS, digits.cast("bigint").alias("fbc")).agg(F.count("raw").alias("readings"))
+    group = Window.partitionBy(*GROUP_KEYS)
+    rows = counts.select(*GROUP_KEYS, "fbc", F.sum("readings").over(group).alias("sectors"), F.sum("readings").over(group.orderBy(F.desc("fbc"))).alias("failing"))
+    bits = F.when(F.col("sector_size") > 0, 8.0 * F.col("sector_size"))
+    return rows.select("*", (F.col("fbc") / bits).alias("ber"), (F.col("failing") / F.col("sectors")).alias("sfr"))
+
+
 def script_aggregate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, maximum, floored mean and exact median per qualification group.
 
@@ -189,3 +204,15 @@ SELECT f.lot, f.item, f.x, f.y, f.addresses, w.device_id, w.wafer_id, w.bin
 FROM failed_blocks f JOIN wafer_tests w
   ON f.lot = w.lot_id AND f.x = w.die_x AND f.y = w.die_y AND length(w.wafer_id) >= 2 AND f.item = right(w.wafer_id, 2)
 """
+
+SECTOR_FAILURE_RATES_SQL = (
+    "WITH l AS ("
+    + " UNION ALL ".join(f"SELECT product, qual, variant, test, cycle, page_type, sector_size, trim(s{i}, ' \t\n\r') AS raw FROM sector_errors" for i in range(8))
+    + """), g AS (
+  SELECT product, qual, variant, test, cycle, page_type, sector_size, CAST(raw AS BIGINT) AS fbc, count(*) AS n
+  FROM l WHERE regexp_full_match(raw, '[0-9]{1,18}') GROUP BY ALL),
+r AS (SELECT * EXCLUDE n, CAST(sum(n) OVER w AS BIGINT) AS sectors, CAST(sum(n) OVER (w ORDER BY fbc DESC) AS BIGINT) AS failing
+      FROM g WINDOW w AS (PARTITION BY product, qual, variant, test, cycle, page_type, sector_size))
+SELECT *, CASE WHEN sector_size > 0 THEN fbc / (8 * sector_size) END AS ber, failing / sectors AS sfr FROM r
+"""
+)

@@ -121,6 +121,40 @@ def bin_box_stats_job(spark: SparkSession, data_dir: str, test: str = "t_001") -
     return stats.select("category", "verdict", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
+def yield_pareto_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lot's failing bins from most to least frequent, with their share of the lot and the
+    running share of its failures. A die that was loaded twice counts once."""
+    dies = read_table(spark, data_dir, "wafer_tests").groupBy("lot_id", "device_id").agg(F.max("bin").alias("bin"))
+    # One row for each lot and bin: the windows see few rows.
+    bins = dies.groupBy("lot_id", F.when(F.col("bin") >= FAIL_BIN, F.col("bin")).alias("bin")).agg(F.count(F.lit(1)).alias("dies"))
+    lot = Window.partitionBy("lot_id")
+    failing = bins.withColumn("_all", F.sum("dies").over(lot)).where("bin IS NOT NULL")
+    order = lot.orderBy(F.desc("dies"), "bin")
+    names = read_table(spark, data_dir, "bin_categories").groupBy("bin").agg(F.min("category").alias("category"))
+    return failing.join(names, "bin", "left").select(
+        "lot_id", "bin", "category", "dies", F.row_number().over(order).alias("rank"), (F.col("dies") / F.col("_all")).alias("yield_loss"),
+        (F.sum("dies").over(order) / F.sum("dies").over(lot)).alias("running_share"),
+    )
+
+
+ZONES = ("center", "middle", "edge")
+
+
+def zone_comparison_job(spark: SparkSession, data_dir: str, x: str = "t_001", y: str = "t_002") -> DataFrame:
+    """Pass share, the means of two tests and their ratio by wafer, for dies in the inner,
+    middle and outer third of the radius side by side."""
+    distance = F.col("die_x").cast("long") * F.col("die_x") + F.col("die_y").cast("long") * F.col("die_y")
+    dies = read_table(spark, data_dir, "wafer_tests").select(
+        "wafer_id", distance.alias("_q"), (verdict() == "PASS").cast("int").alias("pass"), S.nan_to_null(x).alias("x"), S.nan_to_null(y).alias("y")
+    )
+    reach = F.max("_q").over(Window.partitionBy("wafer_id"))
+    zone = F.when(9 * F.col("_q") <= reach, "center").when(9 * F.col("_q") <= 4 * reach, "middle").otherwise("edge")
+    means = dies.withColumn("zone", zone).groupBy("wafer_id").agg(*[F.avg(F.when(F.col("zone") == z, F.col(c))).alias(f"{c}_{z}") for c in ("pass", "x", "y") for z in ZONES])
+    ratio = {z: F.when(F.col(f"y_{z}") != 0, F.col(f"x_{z}") / F.col(f"y_{z}")) for z in ZONES}
+    metrics = [F.struct(F.lit(name).alias("metric"), *[F.col(f"{c}_{z}").alias(z) for z in ZONES]) for name, c in (("pass_share", "pass"), (x, "x"), (y, "y"))]
+    return means.select("wafer_id", F.inline(F.array(*metrics, F.struct(F.lit("ratio").alias("metric"), *[ratio[z].alias(z) for z in ZONES]))))
+
+
 def test_histogram_job(spark: SparkSession, data_dir: str, test: str = "t_001", bins: int = 20) -> DataFrame:
     wafer = read_table(spark, data_dir, "wafer_tests")
     labelled = wafer.select(verdict().alias("verdict"), S.nan_to_null(test).alias("_x"))
@@ -353,3 +387,27 @@ def dense_classify_job(spark: SparkSession, data_dir: str, hidden: int = 32, see
     )
     model = pipeline.fit(train)
     return model.transform(test).select("device_id", "label", F.col("prediction").cast("int").alias("predicted"))
+
+
+WAFER_YIELD_PARETO_SQL = """
+WITH d AS (SELECT lot_id, device_id, max(bin) AS bin FROM wafer_tests GROUP BY ALL),
+n AS (SELECT lot_id, count(*) AS all_dies, count(*) FILTER (WHERE bin >= 170) AS bad FROM d GROUP BY lot_id),
+b AS (SELECT lot_id, bin, count(*) AS dies FROM d WHERE bin >= 170 GROUP BY ALL)
+SELECT b.lot_id, b.bin, (SELECT min(category) FROM bin_categories c WHERE c.bin = b.bin) AS category, dies,
+  CAST(row_number() OVER w AS INTEGER) AS rank, dies / all_dies AS yield_loss, sum(dies) OVER w / bad AS running_share
+FROM b JOIN n ON b.lot_id IS NOT DISTINCT FROM n.lot_id WINDOW w AS (PARTITION BY b.lot_id ORDER BY dies DESC, b.bin)
+"""
+
+_ZONE_METRICS = {
+    "pass_share": "avg(CASE WHEN bin >= 170 THEN 0 ELSE 1 END)",
+    "t_001": "avg(x)",
+    "t_002": "avg(y)",
+    "ratio": "avg(x) / nullif(avg(y), 0)",
+}
+WAFER_ZONE_COMPARISON_SQL = """
+WITH q AS (SELECT *, die_x * die_x + die_y * die_y AS q, CASE WHEN NOT isnan(t_001) THEN t_001 END AS x, CASE WHEN NOT isnan(t_002) THEN t_002 END AS y FROM wafer_tests),
+z AS (SELECT *, CASE WHEN 9 * q <= max(q) OVER w THEN 1 WHEN 9 * q <= 4 * max(q) OVER w THEN 2 ELSE 3 END AS zone FROM q WINDOW w AS (PARTITION BY wafer_id)),
+m AS (""" + " UNION ALL ".join(f"SELECT wafer_id, zone, '{name}' AS metric, {value} AS v FROM z GROUP BY wafer_id, zone" for name, value in _ZONE_METRICS.items()) + """)
+SELECT wafer_id, metric, max(v) FILTER (WHERE zone = 1) AS center, max(v) FILTER (WHERE zone = 2) AS middle, max(v) FILTER (WHERE zone = 3) AS edge
+FROM m GROUP BY wafer_id, metric
+"""

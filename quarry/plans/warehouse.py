@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import shared_folder
@@ -39,32 +39,31 @@ def latest_order_as_of_job(spark: SparkSession, data_dir: str, at: datetime.date
     return latest.select("o_custkey", "o_orderkey", F.col("o_orderdate").cast("timestamp_ntz"), "o_totalprice")
 
 
-def full_revision_join(parent: DataFrame, child: DataFrame, key: str, child_key: str, parent_rev: str, child_rev: str,
-                       child_id: str, at: datetime.datetime, child_tie: str | None = None) -> DataFrame:
-    """Full outer join of parent revisions and child revisions up to ``at``, keeping a pair
-    when either side is its entity's newest revision (so older child revisions stay beside
-    a current parent, and a current child stays beside an older parent)."""
-    p = parent.where(F.col(parent_rev) <= F.lit(at)).withColumn(
-        "parent_rank", F.row_number().over(Window.partitionBy(key).orderBy(F.col(parent_rev).desc()))
-    )
-    c = child.where(F.col(child_rev) <= F.lit(at)).withColumn(
-        "child_rank",
-        F.row_number().over(
-            Window.partitionBy(child_key, child_id).orderBy(
-                F.col(child_rev).desc(), *([F.col(child_tie).asc_nulls_first()] if child_tie else [])
-            )
-        ),
+def full_revision_join(
+    parents: DataFrame, children: DataFrame, key: str, child_key: str, child_id: str, revision: int, parent_order: list[Column], child_order: list[Column]
+) -> DataFrame:
+    """Full outer join of the parents of one ``revision`` with children of revisions up to it.
+
+    Both tables have a ``revision``. A pair stays when either side ranks first in its entity: the
+    newest revision does, and within one revision the given order decides.
+    """
+    newest = F.col("revision").desc()
+    p = parents.where(F.col("revision") == revision).withColumn("parent_rank", F.row_number().over(Window.partitionBy(key).orderBy(newest, *parent_order)))
+    c = children.where(F.col("revision") <= revision).withColumn(
+        "child_rank", F.row_number().over(Window.partitionBy(child_key, child_id).orderBy(newest, *child_order))
     )
-    joined = p.join(c, p[key] == c[child_key], "full")
+    joined = p.drop("revision").join(c.drop("revision"), p[key] == c[child_key], "full")
     return joined.where((F.col("parent_rank") == 1) | (F.col("child_rank") == 1))
 
 
-def order_revision_full_join_job(spark: SparkSession, data_dir: str, at: datetime.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Orders (revision: order date) against their line items (revision: ship date)."""
-    orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_orderdate", "o_orderstatus")
-    lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_shipdate", "l_linestatus")
-    j = full_revision_join(orders, lines, "o_orderkey", "l_orderkey", "o_orderdate", "l_shipdate", "l_linenumber", at,
-                           child_tie="l_linestatus")
+def order_revision_full_join_job(spark: SparkSession, data_dir: str, revision: int = 1998) -> DataFrame:
+    """Orders placed in one year against the line items shipped up to that year."""
+    orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_orderdate", "o_orderstatus", F.year("o_orderdate").alias("revision"))
+    lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_shipdate", "l_linestatus", F.year("l_shipdate").alias("revision"))
+    by_date = lambda date, status: [F.col(date).desc(), F.col(status).asc_nulls_first()]
+    j = full_revision_join(
+        orders, lines, "o_orderkey", "l_orderkey", "l_linenumber", revision, by_date("o_orderdate", "o_orderstatus"), by_date("l_shipdate", "l_linestatus")
+    )
     return j.select(
         "o_orderkey", F.col("o_orderdate").cast("timestamp_ntz"), "o_orderstatus", "parent_rank",
         "l_orderkey", "l_linenumber", F.col("l_shipdate").cast("timestamp_ntz"), "l_linestatus", "child_rank",
@@ -174,11 +173,11 @@ WHERE rn = 1
 
 ORDER_REVISION_FULL_JOIN_SQL = """
 WITH p AS (SELECT o_orderkey, o_orderdate, o_orderstatus,
-             row_number() OVER (PARTITION BY o_orderkey ORDER BY o_orderdate DESC) AS parent_rank
-           FROM orders WHERE o_orderdate <= TIMESTAMP '1998-12-31 23:59:59'),
+             row_number() OVER (PARTITION BY o_orderkey ORDER BY o_orderdate DESC, o_orderstatus ASC NULLS FIRST) AS parent_rank
+           FROM orders WHERE year(o_orderdate) = 1998),
 c AS (SELECT l_orderkey, l_linenumber, l_shipdate, l_linestatus,
              row_number() OVER (PARTITION BY l_orderkey, l_linenumber ORDER BY l_shipdate DESC, l_linestatus ASC NULLS FIRST) AS child_rank
-      FROM lineitem WHERE l_shipdate <= TIMESTAMP '1998-12-31 23:59:59')
+      FROM lineitem WHERE year(l_shipdate) <= 1998)
 SELECT o_orderkey, o_orderdate, o_orderstatus, CAST(parent_rank AS INTEGER) AS parent_rank,
        l_orderkey, l_linenumber, l_shipdate, l_linestatus, CAST(child_rank AS INTEGER) AS child_rank
 FROM p FULL OUTER JOIN c ON p.o_orderkey = c.l_orderkey

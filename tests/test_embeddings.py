@@ -9,6 +9,8 @@ import numpy as np
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from table_checks import assert_same_rows, duck
 from quarry.plans import corpus as C
 from quarry.plans import embeddings as E
@@ -173,3 +175,14 @@ def test_sequence_scores_match_python(spark, sf001):
         g = got[r["vec_id"]]
         assert g["length"] == n and math.isclose(g["log_prob"], lp, rel_tol=1e-9, abs_tol=1e-9)
         assert math.isclose(g["score"], lp / n ** 0.5, rel_tol=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_polar_distances_match_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(E.polar_distance_job(spark, data), E.POLAR_DISTANCE_SQL, data)
+
+
+def test_polar_distance_of_opposite_points(spark):
+    row = spark.range(1).select(E.polar_distance(F.lit(1.0), F.lit(0.0), F.lit(1.0), F.lit(math.pi)).alias("a"), E.polar_distance(F.lit(-1.0), F.lit(0.0), F.lit(1.0), F.lit(0.0)).alias("b")).first()
+    assert row.a == pytest.approx(2.0) and row.b == 2.0

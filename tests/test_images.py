@@ -40,6 +40,14 @@ def test_image_scan_round_trip(spark, request, folder):
         assert np.array_equal(np.asarray(pix, dtype=np.float32), np.asarray(emb, dtype=np.float32))
 
 
+def test_every_image_file_has_a_header(spark, tmp_path):
+    images = spark.createDataFrame([(i, [0.1, None], i % 2 or None) for i in range(6)], "vec_id long, embedding array<float>, label int")
+    I.write_image_lines(images.repartition(3), str(tmp_path / "lines"), width=2)
+    files = [f.read_text().splitlines() for f in sorted((tmp_path / "lines").glob("part-*"))]
+    assert len(files) == 3 and all(lines[0] == "label,p0,p1,vec_id" for lines in files)
+    assert sorted(x for lines in files for x in lines[1:])[:2] == [",0.1,,0", ",0.1,,2"]
+
+
 def test_augment_is_repeatable_and_bounded(spark, sf001):
     a = I.image_augment_job(spark, sf001, copies=3, seed=5)
     b = I.image_augment_job(spark, sf001, copies=3, seed=5)

@@ -41,3 +41,15 @@ def test_overnight_ride_is_repaired(spark):
     assert got == {1: 1200.0}
     kept = {r["ride_id"]: r["duration_s"] for r in rides.clean_durations(df, keep_all=True).collect()}
     assert kept == {1: 1200.0, 2: None, 3: None}
+
+
+def test_durations_do_not_depend_on_the_session_time_zone(spark):
+    """A made-up ride across the night when clocks change in New York."""
+    schema = "ride_id long, car_id string, region string, start_time string, end_time string, riders int, price double, rating double, near_misses int"
+    made_up = spark.createDataFrame([(1, "c", "r", "2020-03-08 01:30:00", "2020-03-08 03:30:00", 1, 1.0, 1.0, 0), (2, "c", "r", "2020-03-08 23:30:00", "2020-03-08 02:30:00", 1, 1.0, 1.0, 0)], schema)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert {r.ride_id: r.duration_s for r in rides.clean_durations(made_up).collect()} == {1: 7200.0, 2: 10800.0}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

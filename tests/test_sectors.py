@@ -10,6 +10,7 @@ from quarry.plans import sectors as S
 
 CASES = [
     (S.fail_bit_frequency_job, S.SECTOR_FAIL_BIT_FREQUENCY_SQL),
+    (S.failure_rates_job, S.SECTOR_FAILURE_RATES_SQL),
     (S.script_aggregate_job, S.SECTOR_SCRIPT_AGGREGATE_SQL),
     (S.file_prefixes_job, S.SECTOR_FILE_PREFIXES_SQL),
     (S.map_explode_job, S.SECTOR_MAP_EXPLODE_SQL),

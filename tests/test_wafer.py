@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
+
 from quarry.operators import screening as S
 from quarry.plans import wafer as W
+from table_checks import assert_same_rows
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", [(W.yield_pareto_job, W.WAFER_YIELD_PARETO_SQL), (W.zone_comparison_job, W.WAFER_ZONE_COMPARISON_SQL)])
+def test_matches_sql(spark, request, folder, job, sql):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data), sql, data)
 
 
 def test_all_correlated_pairs_are_listed(spark):
