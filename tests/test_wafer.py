@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from quarry.operators import screening as S
@@ -36,3 +38,113 @@ def test_spearman_matrix_matches_pandas(spark, sf001):
     for a in names:
         for b in names:
             assert abs(got[a, b] - expected.loc[a, b]) < 1e-9
+
+
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def wafer(folder):
+    return pd.read_parquet(f"{folder}/wafer_tests.parquet")
+
+
+@pytest.fixture(scope="module")
+def candidates(folder, wafer):
+    order = pd.read_parquet(f"{folder}/test_order.parquet").sort_values("seq")
+    return [n for n in order.test_name if n in wafer.columns]
+
+
+def test_screening_finds_empty_and_constant_tests(spark, tmp_path, folder, wafer, candidates):
+    found = {r.test_name: (r.non_null, r.reason) for r in W.column_screening_job(spark, folder, out=str(tmp_path)).collect()}
+    rows = wafer[candidates].astype(float).dropna(how="all")
+    reason = lambda c: "empty" if c.isna().all() else "constant" if c.nunique(dropna=False) == 1 else None
+    assert found == {n: (rows[n].notna().sum(), reason(rows[n])) for n in candidates}
+    kept = [n for n in candidates if found[n][1] is None]
+    screened = spark.read.parquet(str(tmp_path / "screened"))
+    assert screened.columns == [*W.ID_COLS, *kept] and screened.count() == len(rows)
+    dropped = {r.test_name: r.reason for r in spark.read.parquet(str(tmp_path / "dropped")).collect()}
+    assert dropped == {n: r for n, (_, r) in found.items() if r}
+
+
+def test_correlations_and_regressions_match_pandas(spark, folder, wafer):
+    for r in W.group_correlation_job(spark, folder).collect():
+        both = wafer[wafer.wafer_id.isna() if r.wafer_id is None else wafer.wafer_id == r.wafer_id][["t_001", "t_002"]].astype(float).dropna()
+        assert r.n == len(both) and (r.corr is None or r.corr == pytest.approx(both.t_001.corr(both.t_002)))
+    for r in W.pair_regression_job(spark, folder).collect():
+        both = wafer[[r.x_test, r.y_test]].astype(float).dropna()
+        slope, intercept = np.polyfit(both[r.x_test], both[r.y_test], 1)
+        assert (r.n, r.slope, r.intercept) == (len(both), pytest.approx(slope, abs=1e-9), pytest.approx(intercept, abs=1e-6))
+        assert r.r2 == pytest.approx(both[r.x_test].corr(both[r.y_test]) ** 2, abs=1e-9)
+
+
+def test_box_numbers_and_histogram_match_numpy(spark, folder, wafer):
+    wafer = wafer.assign(verdict=np.where(wafer.bin >= 170, "FAIL", "PASS"))
+    values = wafer[wafer.t_001.notna()]
+    named = values.merge(pd.read_parquet(f"{folder}/bin_categories.parquet"), on="bin")
+    boxes = {(r.category, r.verdict): tuple(r)[2:] for r in W.bin_box_stats_job(spark, folder).collect()}
+    assert set(boxes) == set(named.groupby(["category", "verdict"]).groups)
+    for key, group in named.groupby(["category", "verdict"]):
+        x = group.t_001.to_numpy()
+        q1, median, q3 = np.quantile(x, [0.25, 0.5, 0.75])
+        low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        expected = (len(x), q1, median, q3, x[x >= low].min(), x[x <= high].max(), ((x < low) | (x > high)).sum())
+        assert boxes[key] == pytest.approx(expected)
+    bins = {}
+    for r in W.test_histogram_job(spark, folder).orderBy("bin_no").collect():
+        bins.setdefault(r.verdict, []).append(r["count"])
+    span = (values.t_001.min(), values.t_001.max())
+    assert bins == {v: np.histogram(g.t_001, 20, span)[0].tolist() for v, g in values.groupby("verdict")}
+
+
+def test_densities_follow_each_wafers_normal_fit(spark, folder, wafer):
+    fits = wafer.groupby("wafer_id").t_001.agg(["mean", "std"])
+    rows = [r for r in W.test_density_job(spark, folder).collect() if r.density is not None]
+    assert len(rows) == (wafer.t_001.notna() & wafer.wafer_id.notna()).sum()
+    for r in rows[:500]:
+        mean, std = fits.loc[r.wafer_id]
+        assert r.density == pytest.approx(np.exp(-(((r.value - mean) / std) ** 2) / 2) / (std * np.sqrt(2 * np.pi)))
+
+
+def test_bins_are_indexed_by_frequency(spark, folder, wafer):
+    counts = sorted(((-n, b) for b, n in wafer.bin.value_counts().items()))
+    assert sorted((r.label_index, r.bin, r.rows) for r in W.bin_index_job(spark, folder).collect()) == [(i, b, -n) for i, (n, b) in enumerate(counts)]
+
+
+def test_split_depends_on_the_device_only(spark, folder, wafer):
+    sides = W.train_test_split_job(spark, folder).toPandas()
+    assert len(sides) == len(wafer) and set(sides.split) == {"train", "test"}
+    assert (sides.groupby("device_id").split.nunique() == 1).all()
+    assert 0.6 < (sides.drop_duplicates("device_id").split == "train").mean() < 0.8
+
+
+def test_largest_correlations_come_first(spark):
+    order = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "test_name string, seq int")
+    cells = [("a", "b", 0.5), ("b", "a", 0.5), ("a", "c", -0.9), ("c", "a", -0.9), ("b", "c", None), ("a", "a", 1.0)]
+    matrix = spark.createDataFrame(cells, "col_a string, col_b string, corr double")
+    assert [tuple(r) for r in S.top_correlations(matrix, order).orderBy("rank").collect()] == [(1, "a", "c", -0.9), (2, "a", "b", 0.5)]
+
+
+def held_out(spark, folder):
+    return {r.device_id for r in W.train_test_split_job(spark, folder).where("split = 'test'").collect()}
+
+
+def test_linear_models_predict_held_out_devices(spark, sf001):
+    spread = pd.read_parquet(f"{sf001}/wafer_tests.parquet").t_003.std()
+    for job in (W.elastic_net_job, W.ridge_job):
+        rows = job(spark, sf001).toPandas()
+        assert len(rows) and set(rows.device_id) <= held_out(spark, sf001)
+        assert np.sqrt(((rows.actual - rows.prediction) ** 2).mean()) < spread
+    again = W.model_round_trip_job(spark, sf001).toPandas()
+    assert len(again) and (again.prediction == again.prediction_before).all()
+    ranked = W.coefficient_ranking_job(spark, sf001).orderBy("rank").toPandas()
+    assert ranked["rank"].tolist() == list(range(1, len(ranked) + 1)) and ranked.coefficient.abs().is_monotonic_decreasing
+    assert "t_003" not in set(ranked.test_name)
+
+
+def test_classifiers_label_held_out_devices(spark, sf001):
+    for job, actual, predicted in ((W.bin_forest_job, "bin", "predicted_bin"), (W.array_logistic_job, "label", "predicted"), (W.dense_classify_job, "label", "predicted")):
+        rows = job(spark, sf001).toPandas()
+        assert len(rows) and set(rows.device_id) <= held_out(spark, sf001)
+        assert set(rows[predicted]) <= set(rows[actual])
