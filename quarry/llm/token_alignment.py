@@ -29,7 +29,7 @@ from quarry.sources.tables import read_table
 #: A blank with another character on both sides: no token of either kind reaches across.
 CUT = re.compile(r"(?<=[^ ]) (?=[^ ])")
 #: How much a worker remembers: the characters of its stretches, and this for each one's alignment.
-MAX_SIZE, ALIGNMENT_SIZE = 24 << 20, 100
+MAX_SIZE, ALIGNMENT_SIZE = 18 << 20, 100
 ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, link_a array<int>, link_b array<int>"
 
 
@@ -257,6 +257,8 @@ def _codes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch], at_once: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    # Workers that aligned texts before go on with this step, which needs none of that.
+    known_stretches.cache_clear()
     waiting, size = [], 0
     for batch in batches:
         waiting.append(_codes(batch)[0])
