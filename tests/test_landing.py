@@ -80,3 +80,22 @@ def test_forward_fill_crosses_blocks(spark):
     for (g, n), f in got.items():
         want = None if g == "b" or n < 3 else ("x" if n < 40 else "y")
         assert f == want, (g, n, f)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_feed_load_matches_sql(spark, request, tmp_path, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(L.feed_load_job(spark, data, out=str(tmp_path / "feeds")), L.LANDING_FEED_LOAD_SQL, data)
+    waiting = {r.folder for r in spark.read.parquet(str(tmp_path / "feeds/waiting")).collect()}
+    loaded = {r.path.rsplit("/", 1)[0] for r in spark.read.parquet(str(tmp_path / "feeds/records")).select("path").distinct().collect()}
+    assert loaded and not waiting & loaded and waiting == {r.folder for r in L.done_flag_check_job(spark, data).collect()}
+
+
+def test_feed_lines_that_are_no_records(spark):
+    """A made-up file with one good record, bad ones, and header lines in odd places."""
+    lines = ["tool,early", "#Header Start", "lot,a,b", "tool,T1\r", "tool,T2", "#Header End", "#Detail Start", "rec_id,ts,metric,value", "1,2024-01-01T00:00:00,m,1e3", ""]
+    lines += ["1,2024-01-01T00:00:00,m", "x,2024-01-01T00:00:00,m,1", "1,2024-13-01T00:00:00,m,1", "1,2024-01-01T00:00:00,,1", "1,2024-01-01T00:00:00,m,NaN", " 1,2024-01-01T00:00:00,m,1"]
+    path = "landing/feeds/f/b/x.csv"
+    rows = L.feed_records(spark.createDataFrame([(path, i, x) for i, x in enumerate(lines, 1)], "path string, line_no int, line string")).collect()
+    assert [(r.feed, r.batch, r.tool, r.lot, r.rec_id, r.value) for r in rows if r.good] == [("f", "b", "T1", "a,b", 1, 1000.0)]
+    assert sorted(r.line_no for r in rows if not r.good) == [11, 12, 13, 14, 15, 16]
