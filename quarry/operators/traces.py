@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from quarry.operators.rowindex import number_within_groups
+from quarry.operators.rowindex import carry_forward, number_within_groups
 from quarry.session import ship_package
 
 # A decimal number, optionally signed, with an optional exponent ("27.1", "-3", ".5", "2.7e+01").
@@ -187,3 +187,21 @@ def superpose_pairs(samples: DataFrame, cap: int = 100, key_col: str = "trace_id
     a = chosen.select(F.col(key_col).alias("trace_a"), "rpos", F.col("value").alias("_va"))
     b = chosen.select(F.col(key_col).alias("trace_b"), "rpos", F.col("value").alias("_vb"))
     return a.join(b, "rpos").select("trace_a", "trace_b", "rpos", (F.col("_va") + F.col("_vb")).alias("value"))
+
+
+def pulses(samples: DataFrame, threshold: float = 15.0) -> DataFrame:
+    """Longest runs of samples that are not below ``threshold``: one row for each pulse, with its
+    number in the trace, start, length, peak and area.
+
+    The samples of a pulse share the last sample below the threshold before them. That is found
+    block by block, so a long trace is worked on by many tasks.
+    """
+    below = samples.withColumn("_below", F.when(F.col("value") < threshold, F.col("pos")))
+    marked = carry_forward(below, ["trace_id"], "pos", "_below", "_after")
+    found = marked.where(F.col("value") >= threshold).groupBy("trace_id", "_after").agg(
+        F.min("pos").alias("start_pos"), F.count("pos").cast("int").alias("samples"), F.min(F.struct((-F.col("value")).alias("v"), "pos")).alias("_peak"), F.sum("value").alias("area")
+    )
+    numbered = number_within_groups(found, ["trace_id"], "start_pos", out="_number")
+    return numbered.select(
+        "trace_id", (F.col("_number") + 1).alias("pulse_no"), "start_pos", "samples", (-F.col("_peak.v")).alias("peak"), F.col("_peak.pos").alias("peak_pos"), "area"
+    )

@@ -24,6 +24,7 @@ def _samples(spark, traces: dict[str, list[float]]):
         ("samples", P.load_samples, P.TRACE_SAMPLES_SQL),
         ("inventory", P.file_inventory_job, P.TRACE_FILE_INVENTORY_SQL),
         ("moving_average", P.moving_average_job, P.TRACE_MOVING_AVERAGE_SQL),
+        ("pulses", P.pulses_job, P.TRACE_PULSES_SQL),
         ("peaks", P.peak_moving_average_job, P.TRACE_PEAKS_SQL),
         ("tail_quantiles", P.peak_tail_quantiles_job, P.TRACE_PEAK_TAIL_QUANTILES_SQL),
         ("zero_suppress", P.zero_suppress_job, P.TRACE_ZERO_SUPPRESS_SQL),
@@ -149,3 +150,9 @@ def test_one_huge_sample_leaves_later_windows_exact(spark):
     assert got[:2] == [4.0, 4.0]
     assert got[6:63] == [4.0] * 57
     assert got[63:] == [3.0, 2.0, 1.0]
+
+
+def test_pulses_of_a_small_trace(spark):
+    samples = _samples(spark, {"a": [3, 20, 15, 9, 40], "b": [1, 2], "c": [15, 16, 16]})
+    found = sorted(tuple(r) for r in T.pulses(samples).collect())
+    assert found == [("a", 1, 1, 2, 20.0, 1, 35.0), ("a", 2, 4, 1, 40.0, 4, 40.0), ("c", 1, 0, 3, 16.0, 1, 47.0)]
