@@ -148,3 +148,18 @@ def test_classifiers_label_held_out_devices(spark, sf001):
         rows = job(spark, sf001).toPandas()
         assert len(rows) and set(rows.device_id) <= held_out(spark, sf001)
         assert set(rows[predicted]) <= set(rows[actual])
+
+
+def test_features_hold_the_screened_tests_in_order(spark, sf001):
+    table = pd.read_parquet(f"{sf001}/wafer_tests.parquet").drop_duplicates("device_id", keep=False).set_index("device_id")
+    kept = [r.test_name for r in W.column_screening_job(spark, sf001).where("kept").orderBy("seq").collect()]
+    rows = [r for r in W.assemble_features_job(spark, sf001).collect() if r.device_id in table.index]
+    assert rows
+    for r in rows[:200]:
+        assert r.label == table.bin[r.device_id]
+        assert r.features == pytest.approx(table.loc[r.device_id, kept].astype(float).fillna(0).tolist())
+
+
+def test_each_test_is_modelled_from_earlier_ones(spark, sf001):
+    rows = W.regress_each_test_job(spark, sf001, limit=3).toPandas()
+    assert sorted(rows.n_features) == [2, 3, 4] and (rows.rmse >= 0).all() and (rows.r2 <= 1).all()
