@@ -16,6 +16,7 @@ the overlap of every two documents. Only a part of that product is formed:
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +37,9 @@ MAX_COMMON = 500_000
 SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 SETS = "doc_id long, size int, node long, ngrams binary"
 POSTINGS = "ngram long, part int, size int, node long, place int"
-SHARED = "ngram long, size int, node long, place int, first_size int, first_node long, first_place int"
+SHARED = "ngram long, size int, node long, place int, first_size int, first_node long, first_place int, several boolean"
+#: Bytes of an n-gram's hash. Two unlike n-grams of a pair of long sets meet once in a million pairs.
+HASH_BYTES = 6
 
 
 def ngram_set(words: np.ndarray) -> np.ndarray:
@@ -50,7 +53,19 @@ def ngram_set(words: np.ndarray) -> np.ndarray:
         total += words[i : i + runs] * SPREAD[i]
     total ^= total >> np.uint64(32)
     total *= np.uint64(0xD6E8FEB86659FD93)
-    return np.unique(total ^ (total >> np.uint64(32)))
+    return np.unique((total ^ (total >> np.uint64(32))) >> np.uint64(64 - 8 * HASH_BYTES))
+
+
+def pack(ngrams: np.ndarray) -> bytes:
+    return ngrams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def unpack(packed) -> np.ndarray:
+    """The hashes that :func:`pack` wrote, in the same order."""
+    narrow = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
+    wide = np.zeros((len(narrow), 8), np.uint8)
+    wide[:, :HASH_BYTES] = narrow
+    return wide.view("<u8").ravel()
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +77,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text").cast(pa.binary()).to_pylist():
             words = (text or b"").lower().split()
             sets.append(ngram_set(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))))
-        packed = [s.tobytes() for s in sets]
+        packed = [pack(s) for s in sets]
         nodes = [xxhash.xxh3_64_intdigest(p) - (1 << 63) if p else None for p in packed]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int32()), pa.array(nodes, pa.int64()), pa.array(packed, pa.binary())],
@@ -72,7 +87,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "ngrams", 8 << 20):
-        ngrams, found = np.unique(np.frombuffer(b"".join(batch.column("ngrams").to_pylist()), np.int64), return_counts=True)
+        ngrams, found = np.unique(unpack(b"".join(batch.column("ngrams").to_pylist())).view(np.int64), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(ngrams[found > 1]), pa.array(found[found > 1])], ["ngram", "found"])
 
 
@@ -91,7 +106,7 @@ def _postings(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, np.nd
         nodes, first = np.unique(batch.column("node").to_numpy(), return_index=True)
         columns: list[list[np.ndarray]] = [[], [], [], [], []]
         for row, (node, at) in enumerate(zip(nodes, first.tolist())):
-            own = np.frombuffer(batch.column("ngrams")[at].as_py(), np.uint64)
+            own = unpack(batch.column("ngrams")[at].as_buffer())
             size = len(own)
             parts = np.full(size, -1, np.int32)
             if len(ngrams):
@@ -110,29 +125,36 @@ def _postings(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, np.nd
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of sorted postings, those that are not alone in their column, with the column's first.
 
-    A column that is dealt out in parts may go on elsewhere, so all of its postings stay.
+    ``several`` tells that the column has more than these two. A column that is dealt out in
+    parts may go on elsewhere, so all of its postings stay and count as several.
     """
-    held = None
-    for batch in batches:
-        if not batch.num_rows:
+    held, done = None, 0
+    for batch in itertools.chain(batches, [None]):
+        if batch is None and (held is None or done):
+            return
+        if batch is not None and not batch.num_rows:
             continue
-        rows = [c.to_numpy() for c in batch.columns]
-        skip = 0
-        if held is not None:
-            rows, skip = [np.concatenate([h, r]) for h, r in zip(held, rows)], len(held[0])
+        new = [c.to_numpy() for c in batch.columns] if batch is not None else [h[:0] for h in held]
+        rows = [np.concatenate([h, r]) for h, r in zip(held, new)] if held is not None else new
         ngram, part, size, node, place = rows
         begins = np.concatenate([[True], (ngram[1:] != ngram[:-1]) | (part[1:] != part[:-1])])
-        again = np.concatenate([[False], node[1:] == node[:-1]]) & ~begins
+        fresh = begins | np.concatenate([[True], node[1:] != node[:-1]])
         first = np.maximum.accumulate(np.where(begins, np.arange(len(ngram)), 0))
-        keep = ~again & (~begins | (part >= 0))
-        keep[:skip] = False
+        column = np.cumsum(begins) - 1
+        several = (np.bincount(column, fresh) > 2)[column] | (part >= 0)
+        if done:
+            several[column == 0] = True
+        # The last column may go on: while it has one or two rows, they wait for the next batch.
+        end = len(ngram) if batch is None or several[-1] else first[-1]
+        keep = fresh & (~begins | (part >= 0))
+        keep[:done] = keep[end:] = False
         k, f = np.flatnonzero(keep), first[keep]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (ngram[k], size[k], node[k], place[k], size[f], node[f], place[f])],
-            ["ngram", "size", "node", "place", "first_size", "first_node", "first_place"],
+            [pa.array(x) for x in (ngram[k], size[k], node[k], place[k], size[f], node[f], place[f], several[k])],
+            ["ngram", "size", "node", "place", "first_size", "first_node", "first_place", "several"],
         )
-        ends = [first[-1], len(ngram) - 1] if first[-1] < len(ngram) - 1 else [first[-1]]
-        held = [r[ends].copy() for r in rows]
+        waiting = np.flatnonzero(fresh[end:]) + end if end < len(ngram) else np.unique([first[-1], len(ngram) - 1])
+        held, done = [r[waiting].copy() for r in rows], len(waiting) if end == len(ngram) else 0
 
 
 def may_link(size_a: str, place_a: str, size_b: str, place_b: str):
@@ -145,7 +167,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
         for a, b in zip(batch.column("ngrams_a"), batch.column("ngrams_b")):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            a, b = unpack(a.as_buffer()), unpack(b.as_buffer())
             at = np.minimum(np.searchsorted(b, a), len(b) - 1)
             overlap = int((b[at] == a).sum())
             linked.append(100 * overlap >= 80 * (len(a) + len(b) - overlap))
@@ -231,7 +253,9 @@ def similar_groups(docs: DataFrame, part_rows: int = 1000) -> DataFrame:
     links = count_overlaps(first_pairs, sets).checkpoint()
     groups = connected_components(links)
 
-    entries = shared.select("ngram", "size", "node", "place").union(shared.select("ngram", "first_size", "first_node", "first_place")).distinct()
+    # The two rows of a column that has no others need no further look once their overlap is counted.
+    open_columns = shared.where(F.col("several") | ~may_link("size", "place", "first_size", "first_place"))
+    entries = open_columns.select("ngram", "size", "node", "place").union(open_columns.select("ngram", "first_size", "first_node", "first_place")).distinct()
     entries = columns_of_several_groups(entries, groups).checkpoint()
     pivot_pairs = pairs_with_pivots(entries).join(first_pairs, ["a", "b"], "left_anti").checkpoint()
     links = links.union(count_overlaps(pivot_pairs, sets)).checkpoint()
