@@ -217,6 +217,31 @@ def csv_round_trip_job(spark: SparkSession, data_dir: str, folder: str | None =
     return spark.table(table)
 
 
+def monthly_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bars of each ticker, with the close's change in percent since the month before.
+
+    The opening price is that of the earliest day that has one, the closing price that of the
+    latest; the smallest counts where a day has several.
+    """
+    bars = clean_bars(spark, data_dir)
+    number = lambda c: F.when(~F.isnan(c), F.col(c))
+    volume = F.when(F.trim("volume").rlike("^[0-9]{1,18}$"), F.col("volume_n"))
+    priced = lambda c, value: F.when(number(c).isNotNull(), F.struct("trade_date", value.alias("price")))
+    months = bars.groupBy("ticker", F.trunc("trade_date", "month").alias("month")).agg(
+        F.count_distinct("trade_date").alias("days"),
+        F.min(priced("open", F.col("open"))).price.alias("open"),
+        F.max(number("high")).alias("high"),
+        F.min(number("low")).alias("low"),
+        (-F.max(priced("close", -F.col("close"))).price).alias("close"),
+        F.sum(volume).alias("volume"),
+    )
+    w = Window.partitionBy("ticker").orderBy("month")
+    before = F.when(F.lag("month").over(w) == F.add_months("month", -1), F.lag("close").over(w))
+    return months.withColumn("_before", before).select(
+        *months.columns, F.when(F.col("_before") != 0, 100 * (F.col("close") / F.col("_before") - 1)).alias("change_pct")
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named like the tables.
 _DATE_SQL = (
     "CASE WHEN regexp_full_match(trade_date, '\\d{4}-\\d{2}-\\d{2}') THEN try_strptime(trade_date, '%Y-%m-%d')::DATE "
@@ -295,3 +320,17 @@ FROM c GROUP BY trade_date
 """
 
 PRICE_CSV_ROUND_TRIP_SQL = "SELECT trade_date, ticker, open, high, low, close, volume FROM price_bars"
+
+PRICE_MONTHLY_BARS_SQL = f"""
+WITH b AS (
+  SELECT ticker, trade_date, CAST(date_trunc('month', trade_date) AS DATE) AS month, CASE WHEN NOT isnan(open) THEN open END AS o,
+    CASE WHEN NOT isnan(high) THEN high END AS h, CASE WHEN NOT isnan(low) THEN low END AS l, CASE WHEN NOT isnan(close) THEN close END AS c,
+    CASE WHEN regexp_full_match(trim(volume), '[0-9]{{1,18}}') THEN CAST(trim(volume) AS BIGINT) END AS v
+  FROM ({CLEAN_BARS_SQL})),
+m AS (
+  SELECT ticker, month, count(DISTINCT trade_date) AS days, first(o ORDER BY trade_date, o) FILTER (WHERE o IS NOT NULL) AS open, max(h) AS high,
+    min(l) AS low, first(c ORDER BY trade_date DESC, c) FILTER (WHERE c IS NOT NULL) AS close, CAST(sum(v) AS BIGINT) AS volume
+  FROM b GROUP BY ticker, month)
+SELECT m.*, CASE WHEN p.close <> 0 THEN 100 * (m.close / p.close - 1) END AS change_pct
+FROM m LEFT JOIN m p ON m.ticker IS NOT DISTINCT FROM p.ticker AND p.month + INTERVAL 1 MONTH = m.month
+"""

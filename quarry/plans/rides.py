@@ -11,7 +11,7 @@ it has distinct prices (cents over the price range), not as many rows as it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import plain_timestamp
@@ -128,6 +128,38 @@ def region_share_job(spark: SparkSession, data_dir: str, min_riders: int | None
     return shares.select("region", F.col("mean").alias("mean_price"), "share_pct")
 
 
+def fleet_load(timed: DataFrame) -> DataFrame:
+    """Rides under way, cars in use, driving time and the most rides at one moment, for each
+    region and hour.
+
+    ``timed`` has ``region``, ``car_id``, ``start_ts`` and ``end_ts``. A ride is cut into one piece
+    for each hour it touches. Starts and ends are added up by second first, so the running
+    number of rides is taken over at most 3,601 rows of an hour, however busy a region is.
+    """
+    into_hour = lambda c: 60 * F.minute(c) + F.second(c)
+    hour = lambda c: F.col(c) - F.make_dt_interval(mins=F.minute(c), secs=F.second(c))
+    rides = timed.where("end_ts > start_ts").withColumn("region", normal_region()).withColumn("last_ts", F.expr("end_ts - INTERVAL 1 SECOND"))
+    rides = rides.withColumn("first_hour", hour("start_ts")).withColumn("last_hour", hour("last_ts"))
+    pieces = rides.withColumn("hour_start", F.explode(F.sequence("first_hour", "last_hour", F.expr("INTERVAL 1 HOUR")))).select(
+        "region", "hour_start", "car_id",
+        F.when(F.col("hour_start") == F.col("first_hour"), into_hour("start_ts")).otherwise(0).alias("begin"),
+        F.when(F.col("hour_start") == F.col("last_hour"), into_hour("last_ts") + 1).otherwise(3600).alias("end"),
+    )
+    totals = pieces.groupBy("region", "hour_start").agg(
+        F.count("*").alias("rides"), F.count_distinct("car_id").alias("cars"), F.sum(F.col("end") - F.col("begin")).alias("busy_s")
+    )
+    steps = F.inline(F.array(F.struct(F.col("begin").alias("second"), F.lit(1).alias("step")), F.struct(F.col("end").alias("second"), F.lit(-1).alias("step"))))
+    changes = pieces.select("region", "hour_start", steps).groupBy("region", "hour_start", "second").agg(F.sum("step").alias("step"))
+    under_way = F.sum("step").over(Window.partitionBy("region", "hour_start").orderBy("second"))
+    peaks = changes.withColumn("under_way", under_way).groupBy(F.col("region").alias("_region"), F.col("hour_start").alias("_hour")).agg(F.max("under_way").alias("peak_rides"))
+    same = F.col("region").eqNullSafe(F.col("_region")) & (F.col("hour_start") == F.col("_hour"))
+    return totals.join(peaks, same).drop("_region", "_hour")
+
+
+def fleet_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet_load(clean_durations_job(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named like the tables.
 _DISTINCT_RIDES_SQL = "SELECT DISTINCT * FROM rides"
 _TS_SQL = (
@@ -181,3 +213,15 @@ RIDES_REGION_SHARE_SQL = f"""
 WITH m AS (SELECT lower(trim(region)) AS region, avg(price) AS mean_price FROM ({_DISTINCT_RIDES_SQL}) GROUP BY 1)
 SELECT region, mean_price, 100 * mean_price / sum(mean_price) OVER () AS share_pct FROM m
 """
+
+RIDES_FLEET_LOAD_SQL = f"""
+WITH h AS (
+  SELECT lower(trim(region)) AS region, car_id, start_ts, end_ts,
+    unnest(generate_series(date_trunc('hour', start_ts), end_ts - INTERVAL 1 SECOND, INTERVAL 1 HOUR)) AS hour_start
+  FROM ({_TIMED_SQL}) WHERE end_ts > start_ts),
+p AS (SELECT region, hour_start, car_id, greatest(start_ts, hour_start) AS b, least(end_ts, hour_start + INTERVAL 1 HOUR) AS e FROM h),
+m AS (SELECT region, hour_start, b, e, car_id,
+        (SELECT count(*) FROM p q WHERE q.region = p.region AND q.hour_start = p.hour_start AND q.b <= p.b AND q.e > p.b) AS under_way FROM p)
+SELECT region, hour_start, count(*) AS rides, count(DISTINCT car_id) AS cars, CAST(sum(epoch(e) - epoch(b)) AS BIGINT) AS busy_s, max(under_way) AS peak_rides
+FROM m GROUP BY region, hour_start
+"""

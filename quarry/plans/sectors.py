@@ -154,6 +154,20 @@ def failed_block_die_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.join(dies, ["lot", "x", "y", "item"]).select("lot", "item", "x", "y", "addresses", "device_id", "wafer_id", "bin")
 
 
+def failed_block_repeaters_job(spark: SparkSession, data_dir: str, min_dies: int = 2) -> DataFrame:
+    """Block addresses that fail on at least ``min_dies`` dies of a lot: systematic defects.
+
+    ``die_share`` is their share of all dies of the lot that have a record, failing or not.
+    """
+    blocks = read_table(spark, data_dir, "failed_blocks")
+    dies = blocks.select("lot", "item", "x", "y").distinct().groupBy(F.col("lot").alias("_lot")).agg(F.count("*").alias("lot_dies"))
+    failed = blocks.select("lot", "item", "x", "y", F.explode(F.split("addresses", ";", -1)).alias("address")).where("address <> ''").distinct()
+    wafers = failed.groupBy("lot", "address", "item").agg(F.count("*").alias("dies"))
+    repeated = wafers.groupBy("lot", "address").agg(F.sum("dies").alias("dies"), F.count("item").alias("wafers")).where(F.col("dies") >= min_dies)
+    joined = repeated.join(dies, F.col("lot").eqNullSafe(F.col("_lot")))
+    return joined.select("lot", "address", "dies", "wafers", (F.col("dies") / F.col("lot_dies")).alias("die_share"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named like the tables.
 _FBC_SQL = "CASE WHEN regexp_full_match(trim(raw), '[+-]?[0-9]+') THEN TRY_CAST(trim(raw) AS INTEGER) END"
 _LONG_SQL = (
@@ -216,3 +230,10 @@ r AS (SELECT * EXCLUDE n, CAST(sum(n) OVER w AS BIGINT) AS sectors, CAST(sum(n)
 SELECT *, CASE WHEN sector_size > 0 THEN fbc / (8 * sector_size) END AS ber, failing / sectors AS sfr FROM r
 """
 )
+
+FAILED_BLOCK_REPEATERS_SQL = """
+WITH a AS (SELECT DISTINCT lot, item, x, y, unnest(string_split(addresses, ';')) AS address FROM failed_blocks),
+d AS (SELECT lot, count(*) AS lot_dies FROM (SELECT DISTINCT lot, item, x, y FROM failed_blocks) GROUP BY lot)
+SELECT a.lot, a.address, count(*) AS dies, count(DISTINCT a.item) AS wafers, count(*) / any_value(d.lot_dies) AS die_share
+FROM a JOIN d ON a.lot IS NOT DISTINCT FROM d.lot WHERE a.address <> '' GROUP BY a.lot, a.address HAVING count(*) >= 2
+"""

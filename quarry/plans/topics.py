@@ -10,9 +10,10 @@ its checkpoints.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.rowindex import global_row_index
 from quarry.session import shared_folder
 from quarry.sources.tables import read_table
 from quarry.streaming.logs import (
@@ -29,6 +30,7 @@ from quarry.streaming.logs import (
 
 CLICK_SCHEMA = "email string, timestamp string, uri string, number int"
 PURCHASE_SCHEMA = "username string, currency string, amount int"
+ACCOUNT_SCHEMA = "status string, balance long"
 READING_SCHEMA = "timestamp string, device_id int, sensor_id int, value int"
 
 
@@ -179,6 +181,83 @@ def account_state_compaction_job(spark: SparkSession, data_dir: str, out: str |
     )
 
 
+def event_time(c: str) -> Column:
+    """A time without zone from ``YYYY-MM-DDTHH:MM:SS`` text; NULL for anything else."""
+    return F.when(F.col(c).rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"), F.col(c)).try_cast("timestamp_ntz")
+
+
+def state_history(messages: DataFrame) -> DataFrame:
+    """From when to when each key had which status and balance.
+
+    ``messages`` has ``key``, ``partition``, ``offset``, ``timestamp``, ``closed``, ``status`` and ``balance``.
+    They are numbered in one distributed sort, and each is joined to its neighbour, so a key
+    with very many messages is spread over tasks.
+    """
+    order = ["key", "partition", "offset"]
+    numbered = global_row_index(messages, order, out="row")
+    before = numbered.select((F.col("row") + 1).alias("row"), *[F.col(c).alias(f"_{c}") for c in ("key", "closed", "status", "balance")])
+    goes_on = (F.col("key") == F.col("_key")) & ~F.col("_closed") & F.col("status").eqNullSafe(F.col("_status")) & F.col("balance").eqNullSafe(F.col("_balance"))
+    turns = numbered.join(before, "row", "left").where(F.col("closed") | ~F.coalesce(goes_on, F.lit(False))).select(messages.columns)
+    numbered = global_row_index(turns, order, out="row")
+    after = numbered.select((F.col("row") - 1).alias("row"), F.col("key").alias("_key"), F.col("timestamp").alias("_until"))
+    return numbered.join(after, "row", "left").where("NOT closed").select(
+        readable_utf8("key").alias("key"), "partition", "offset", "status", "balance",
+        F.col("timestamp").alias("valid_from"), F.when(F.col("key") == F.col("_key"), F.col("_until")).alias("valid_to"),
+    )
+
+
+def account_state_history_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The account log as a history of states; a missing value ends a state.
+
+    The stream sets undecodable messages aside and appends the others to a table, from which
+    the history is made. So neither batch sizes nor restarts change it.
+    """
+    root, log = _landed(spark, data_dir, out, "account-history")
+    usable = F.col("value").isNull() | is_json_object(utf8("value"))
+    messages = log_stream(spark, log, "account-state").where("key IS NOT NULL").select(
+        "key", "partition", "offset", "timestamp", "value", usable.alias("_ok"), decode_json(F.col("value"), ACCOUNT_SCHEMA).alias("m")
+    )
+    _quarantine(messages, root)
+    states = messages.where("_ok").select("key", "partition", "offset", "timestamp", F.col("value").isNull().alias("closed"), "m.status", "m.balance")
+    run_available(states, f"{root}/states", f"{root}/checkpoints/states")
+    return state_history(spark.read.parquet(f"{root}/states"))
+
+
+def visits(clicks: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Group ``clicks`` (``email``, ``clicked_at``, ``uri``) into visits without longer gaps.
+
+    Clicks of one user within the same stretch of ``gap_seconds`` always share a visit. They are
+    added up first, so what is left of a user is bounded by the calendar, not by the clicks.
+    """
+    second = 86400 * F.datediff("clicked_at", F.lit("1970-01-01").cast("date")).cast("long") + 3600 * F.hour("clicked_at") + 60 * F.minute("clicked_at") + F.second("clicked_at")
+    clicks = clicks.withColumn("stretch", F.floor(second / gap_seconds))
+    stretches = clicks.groupBy("email", "stretch").agg(F.min("clicked_at").alias("first"), F.max("clicked_at").alias("last"), F.count("*").alias("clicks"))
+    w = Window.partitionBy("email").orderBy("stretch")
+    joins = F.col("first") <= F.lag("last").over(w) + F.make_dt_interval(secs=F.lit(gap_seconds))
+    begun = stretches.withColumn("begun", F.when(~F.coalesce(joins, F.lit(False)), F.col("first")))
+    placed = begun.withColumn("visit_start", F.last("begun", ignorenulls=True).over(w))
+    totals = placed.groupBy("email", "visit_start").agg(F.max("last").alias("visit_end"), F.sum("clicks").alias("clicks"))
+    seen = clicks.where("uri IS NOT NULL").select("email", "stretch", "uri").distinct().join(placed.select("email", "stretch", "visit_start"), ["email", "stretch"])
+    pages = seen.groupBy("email", "visit_start").agg(F.count_distinct("uri").alias("pages"))
+    return totals.join(pages, ["email", "visit_start"], "left").select("email", "visit_start", "visit_end", "clicks", F.coalesce("pages", F.lit(0)).cast("long").alias("pages"))
+
+
+def click_sessions_job(spark: SparkSession, data_dir: str, out: str | None = None, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each user, with late clicks in their place and re-delivered ones counted once.
+
+    The stream sets unusable messages aside and remembers every click it has let through; the
+    visits are made from the clicks it wrote, so a late one can still join two of them.
+    """
+    root, log = _landed(spark, data_dir, out, "click-visits")
+    decoded = _decoded(spark, log, "click-events", CLICK_SCHEMA)
+    clicked_at = event_time("m.timestamp")
+    checked = decoded.withColumn("_ok", F.col("_ok") & F.col("m.email").isNotNull() & clicked_at.isNotNull())
+    _quarantine(checked, root)
+    clicks = checked.where("_ok").select(F.lower("m.email").alias("email"), clicked_at.alias("clicked_at"), "m.uri", "m.number").dropDuplicates()
+    run_available(clicks, f"{root}/clicks", f"{root}/checkpoints/clicks")
+    return visits(spark.read.parquet(f"{root}/clicks"), gap_seconds)
+
+
 def device_hourly_readings_job(spark: SparkSession, data_dir: str, out: str | None = None, segments_per_batch: int = 1) -> DataFrame:
     """Readings per device, sensor and hour: how many, their mean, lowest and highest value.
 
@@ -192,8 +271,7 @@ def device_hourly_readings_job(spark: SparkSession, data_dir: str, out: str | No
     messages = log_stream(spark, log, "device-readings", segments_per_batch).select(
         "partition", "offset", "value", is_json_object(text).alias("_ok"), decode_json(F.col("value"), READING_SCHEMA).alias("m")
     )
-    written = F.when(F.col("m.timestamp").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"), F.col("m.timestamp"))
-    taken_at = written.try_cast("timestamp_ntz")
+    taken_at = event_time("m.timestamp")
     usable = F.col("_ok") & taken_at.isNotNull() & F.col("m.device_id").isNotNull() & F.col("m.sensor_id").isNotNull() & F.col("m.value").isNotNull()
     checked = messages.withColumn("_ok", F.coalesce(usable, F.lit(False)))
     _quarantine(checked, root)
@@ -294,3 +372,30 @@ SELECT device_id, sensor_id, date_trunc('hour', taken_at) AS hour_start, count(*
   min(value) AS min_value, max(value) AS max_value
 FROM r GROUP BY 1, 2, 3
 """
+
+ACCOUNT_STATE_HISTORY_SQL = f"""
+WITH m AS (
+  SELECT decode(key) AS key, "partition", "offset", timestamp, value IS NULL AS closed,
+    CASE WHEN json_type(decode(value), '$.status') = 'VARCHAR' THEN json_extract_string(decode(value), '$.status') END AS status,
+    CASE WHEN json_type(decode(value), '$.balance') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(decode(value), '$.balance') AS BIGINT) END AS balance
+  FROM topic_log WHERE topic = 'account-state' AND key IS NOT NULL AND (value IS NULL OR ({_OBJ}))),
+p AS (SELECT *, lag(closed, 1, true) OVER w AS was_closed, lag(status) OVER w AS old_status, lag(balance) OVER w AS old_balance
+      FROM m WINDOW w AS (PARTITION BY key ORDER BY "partition", "offset")),
+t AS (SELECT *, lead(timestamp) OVER (PARTITION BY key ORDER BY "partition", "offset") AS valid_to FROM p
+      WHERE closed OR was_closed OR status IS DISTINCT FROM old_status OR balance IS DISTINCT FROM old_balance)
+SELECT key, "partition", "offset", status, balance, timestamp AS valid_from, valid_to FROM t WHERE NOT closed
+"""
+
+CLICK_SESSIONS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT lower(json_extract_string(v, '$.email')) AS email, TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMP) AS clicked_at,
+    CASE WHEN json_type(v, '$.uri') = 'VARCHAR' THEN json_extract_string(v, '$.uri') END AS uri,
+    CASE WHEN json_type(v, '$.number') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(v, '$.number') AS INTEGER) END AS number
+  FROM (SELECT decode(value) AS v FROM topic_log WHERE topic = 'click-events' AND value IS NOT NULL AND {_OBJ})
+  WHERE json_type(v, '$.email') = 'VARCHAR' AND json_type(v, '$.timestamp') = 'VARCHAR'
+    AND regexp_full_match(json_extract_string(v, '$.timestamp'), '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d')),
+s AS (SELECT *, CASE WHEN clicked_at - lag(clicked_at) OVER (PARTITION BY email ORDER BY clicked_at) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+      FROM c WHERE clicked_at IS NOT NULL),
+v AS (SELECT *, sum(begins) OVER (PARTITION BY email ORDER BY clicked_at) AS visit FROM s)
+SELECT email, min(clicked_at) AS visit_start, max(clicked_at) AS visit_end, count(*) AS clicks, count(DISTINCT uri) AS pages FROM v GROUP BY email, visit
+"""

@@ -15,6 +15,7 @@ CASES = [
     (prices.top_volume_days_job, prices.PRICE_TOP_VOLUME_DAYS_SQL),
     (prices.close_pivot_job, prices.PRICE_CLOSE_PIVOT_SQL),
     (prices.csv_round_trip_job, prices.PRICE_CSV_ROUND_TRIP_SQL),
+    (prices.monthly_bars_job, prices.PRICE_MONTHLY_BARS_SQL),
 ]
 
 

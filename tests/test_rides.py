@@ -15,6 +15,7 @@ CASES = [
     (rides.duration_ranking_job, rides.RIDES_DURATION_RANKING_SQL),
     (rides.near_miss_history_job, rides.RIDES_NEAR_MISS_HISTORY_SQL),
     (rides.region_share_job, rides.RIDES_REGION_SHARE_SQL),
+    (rides.fleet_load_job, rides.RIDES_FLEET_LOAD_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -53,3 +54,12 @@ def test_durations_do_not_depend_on_the_session_time_zone(spark):
         assert {r.ride_id: r.duration_s for r in rides.clean_durations(made_up).collect()} == {1: 7200.0, 2: 10800.0}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_rides_that_follow_each_other_do_not_overlap(spark):
+    """Made-up rides: two in a row across an hour, and a long one of another region."""
+    made_up = spark.sql("""SELECT region, 'c' AS car_id, CAST(b AS TIMESTAMP_NTZ) AS start_ts, CAST(e AS TIMESTAMP_NTZ) AS end_ts FROM VALUES
+        (' North', '2020-01-01 09:50:00', '2020-01-01 10:10:00'), ('north', '2020-01-01 10:10:00', '2020-01-01 10:30:00'),
+        (NULL, '2020-01-01 23:00:00', '2020-01-02 01:00:00'), (NULL, '2020-01-01 23:59:59', '2020-01-02 00:00:00') AS t(region, b, e)""")
+    got = {(r.region, r.hour_start.hour): (r.rides, r.cars, r.busy_s, r.peak_rides) for r in rides.fleet_load(made_up).collect()}
+    assert got == {("north", 9): (1, 1, 600, 1), ("north", 10): (2, 1, 1800, 1), (None, 23): (2, 1, 3601, 2), (None, 0): (1, 1, 3600, 1)}

@@ -18,6 +18,7 @@ CASES = [
     (S.partitioned_store_job, S.SECTOR_PARTITIONED_STORE_SQL),
     (S.failed_block_addresses_job, S.FAILED_BLOCK_ADDRESSES_SQL),
     (S.failed_block_die_match_job, S.FAILED_BLOCK_DIE_MATCH_SQL),
+    (S.failed_block_repeaters_job, S.FAILED_BLOCK_REPEATERS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

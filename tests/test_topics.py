@@ -19,6 +19,8 @@ CASES = [
     (T.stream_avro_round_trip_job, T.STREAM_AVRO_ROUND_TRIP_SQL),
     (T.account_state_compaction_job, T.ACCOUNT_STATE_COMPACTION_SQL),
     (T.device_hourly_readings_job, T.DEVICE_HOURLY_READINGS_SQL),
+    (T.account_state_history_job, T.ACCOUNT_STATE_HISTORY_SQL),
+    (T.click_sessions_job, T.CLICK_SESSIONS_SQL),
     (T.topic_partition_stats_job, T.TOPIC_PARTITION_STATS_SQL),
     (T.topic_replay_archive_job, T.TOPIC_REPLAY_ARCHIVE_SQL),
 ]
@@ -117,3 +119,22 @@ def test_late_readings_arrive_in_a_later_segment(spark, sf001, tmp_path):
     log.where("offset % 3 <> 1").write.mode("append").parquet(f"{out}/log")
     again = T.device_hourly_readings_job(spark, sf001, out=out)
     assert whole.exceptAll(again).count() == again.exceptAll(whole).count() == 0
+
+
+def test_a_late_click_joins_two_visits(spark):
+    """Made-up clicks: gaps of exactly 30 minutes and of one second more."""
+    at = lambda email, times: [(email, t, "/a" if i % 2 else None) for i, t in enumerate(times)]
+    rows = at("x", ["10:00:00", "10:30:00", "11:00:01"]) + at("y", ["10:00:00", "10:50:00", "10:25:00"])
+    clicks = spark.createDataFrame(rows, "email string, t string, uri string").selectExpr("email", "CAST('2020-01-01 ' || t AS TIMESTAMP_NTZ) AS clicked_at", "uri")
+    got = sorted((r.email, str(r.visit_start.time()), str(r.visit_end.time()), r.clicks, r.pages) for r in T.visits(clicks).collect())
+    assert got == [("x", "10:00:00", "10:30:00", 2, 1), ("x", "11:00:01", "11:00:01", 1, 0), ("y", "10:00:00", "10:50:00", 3, 1)]
+
+
+def test_history_begins_a_state_anew_after_its_end(spark):
+    """Made-up account messages; a repeated state starts nothing, unless the account was closed."""
+    rows = [(b"k", 0, 1, 1, False, "a", 5), (b"k", 0, 2, 2, False, "a", 5), (b"k", 0, 3, 3, True, None, None), (b"k", 0, 4, 4, True, None, None),
+            (b"k", 1, 0, 5, False, "a", 5), (b"k", 1, 1, 6, False, None, 5), (b"l", 0, 5, 7, False, None, 5)]
+    messages = spark.createDataFrame(rows, "key binary, partition int, offset long, timestamp long, closed boolean, status string, balance long")
+    got = sorted((r.key, r.partition, r.offset, r.valid_from, r.valid_to) for r in T.state_history(messages).collect() if r.key == "k")
+    assert got == [("k", 0, 1, 1, 3), ("k", 1, 0, 5, 6), ("k", 1, 1, 6, None)]
+    assert T.state_history(messages).count() == 4
