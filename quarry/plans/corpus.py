@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.rowindex import global_row_index
 from quarry.session import shared_folder
+from quarry.sources.files import csv_folder_scan
 from quarry.sources.tables import read_table
 
 # A token: a maximal run of Unicode letters, combining marks and decimal digits.
@@ -36,6 +37,21 @@ def word_tokens(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
     )
 
 
+#: Marks that part words in headlines; the apostrophe stays.
+HEADLINE_MARKS = r'''!"#$%&()*+,-./:;<=>?@[\]^_`{|}~'''
+
+
+def load_headlines(spark: SparkSession, folder: str, name_glob: str = "Articles*") -> DataFrame:
+    """``id`` and clean lower-case ``headline`` of all article files in a mixed ``folder``.
+
+    Marks become blanks, runs of white space one blank. Headlines that are missing, empty or
+    ``Unknown`` are left out.
+    """
+    articles = csv_folder_scan(spark, folder, name_glob, "id long, headline string").where("headline <> 'Unknown'")
+    words = F.translate(F.lower("headline"), HEADLINE_MARKS, " " * len(HEADLINE_MARKS))
+    return articles.select("id", F.trim(F.regexp_replace(words, r"\s+", " ")).alias("headline")).where("headline <> ''")
+
+
 def tokenize_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_tokens(read_table(spark, data_dir, "documents"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.operators import aggregates as A
 from quarry.operators import models as M
 from quarry.operators import screening as S
+from quarry.operators.nested import nested_models
 from quarry.session import shared_folder
 from quarry.sources.files import delimited_export, libsvm_export, libsvm_scan
 from quarry.sources.tables import read_table
@@ -307,6 +308,36 @@ def regress_each_test_job(spark: SparkSession, data_dir: str, limit: int = 5) ->
     return spark.createDataFrame(rows, "target string, n_features int, rmse double, r2 double")
 
 
+def test_reduction_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Which tests must be measured, and how well the others follow from earlier ones.
+
+    Empty and constant tests go, then those that repeat an earlier one. The first two that are
+    left are measured; each later one is modelled from all before it. Writes the reduced
+    table and the models' coefficients, largest first.
+    """
+    sc = screen(spark, data_dir)
+    target = out or shared_folder(spark, "wafer-reduction")
+    S.prune_correlated(spearman_matrix(spark, sc), kept_order(spark, sc)).write.parquet(f"{target}/copies")
+    copies = spark.read.parquet(f"{target}/copies").where("dropped").select("test_name", "because_of")
+    # Names of tests: a list as long as the table is wide.
+    dropped = {r.test_name for r in copies.collect()}
+    left = [c for c in sc.kept if c not in dropped]
+    sc.rows.select(*ID_COLS, *left).write.parquet(f"{target}/reduced")
+    rows = sc.all_rows.withColumn("train", M.split_column("device_id", SPLIT_SEED) == "train")
+    nested_models(rows, left).write.parquet(f"{target}/models")
+    models = spark.read.parquet(f"{target}/models")
+    places = spark.createDataFrame([(c, i) for i, c in enumerate(left)], "test_name string, target int")
+    named = places.join(models, "target", "left").drop("coefficients")
+    features = places.select(F.col("target").alias("feature_no"), F.col("test_name").alias("feature"))
+    coefficients = models.join(places, "target").select("test_name", F.posexplode("coefficients").alias("feature_no", "coefficient")).join(features, "feature_no")
+    coefficients.select("test_name", "feature", "coefficient").orderBy("test_name", F.abs("coefficient").desc(), "feature_no").write.parquet(f"{target}/coefficients")
+    modelled = F.col("target") >= 2
+    decision = F.coalesce("reason", F.when(F.col("because_of").isNotNull(), "correlated"), F.when(modelled, "modelled"), F.lit("measured"))
+    return sc.report.join(copies, "test_name", "left").join(named, "test_name", "left").select(
+        "test_name", "seq", decision.alias("decision"), "because_of", F.when(modelled, F.col("target")).alias("n_features"), "rmse", "r2"
+    )
+
+
 RIDGE = {"regParam": 0.01, "elasticNetParam": 0.0, "solver": "normal"}
 
 

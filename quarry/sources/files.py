@@ -17,14 +17,9 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",", schema: str | None
 
 
 def csv_folder_scan(spark: SparkSession, folder: str, name_glob: str, schema: str, sep: str = ",") -> DataFrame:
-    """All files of ``folder`` matching ``name_glob`` as one table; each file's header is dropped."""
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("pathGlobFilter", name_glob)
-        .schema(schema)
-        .csv(folder)
-    )
+    """Everything in ``folder`` that is named like ``name_glob``, files and folders of files, as one
+    table; each file's header is dropped. Quoted fields may hold line breaks."""
+    return spark.read.schema(schema).csv(f"{folder}/{name_glob}", sep=sep, header=True, escape='"', multiLine=True)
 
 
 def delimited_export(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:

@@ -90,3 +90,11 @@ def test_token_blocks_match_python(spark, sf001):
         assert [b[2] for b in by["none"]] == none
         assert [b[2] for b in by["complete"]] == complete
         assert [b[2] for b in by["eos"]] == eos
+
+
+def test_headlines_with_quotes_commas_and_accents(spark, tmp_path):
+    """Made-up files: two months of articles, and comments that must not be read."""
+    (tmp_path / "ArticlesJan.csv").write_text('id,headline\n1,"Élan, ""again"" -- it\'s\tTIME!"\n2,Unknown\n3,\n4,"?!"\n', encoding="utf-8")
+    (tmp_path / "ArticlesFeb.csv").write_text('id,headline\n5,"two\nlines"\n', encoding="utf-8")
+    (tmp_path / "CommentsJan.csv").write_text("id,headline\n6,no\n", encoding="utf-8")
+    assert sorted(map(tuple, C.load_headlines(spark, str(tmp_path)).collect())) == [(1, "élan again it's time"), (5, "two lines")]

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from quarry.operators import screening as S
+from quarry.operators.nested import nested_models
 from quarry.plans import wafer as W
 from table_checks import assert_same_rows
 
@@ -163,3 +164,29 @@ def test_features_hold_the_screened_tests_in_order(spark, sf001):
 def test_each_test_is_modelled_from_earlier_ones(spark, sf001):
     rows = W.regress_each_test_job(spark, sf001, limit=3).toPandas()
     assert sorted(rows.n_features) == [2, 3, 4] and (rows.rmse >= 0).all() and (rows.r2 <= 1).all()
+
+
+def test_each_test_is_reduced_for_a_reason(spark, sf001):
+    rows = {r.test_name: r for r in W.test_reduction_job(spark, sf001).collect()}
+    sc = W.screen(spark, sf001)
+    assert {n: s for n, s in sc.candidates} == {n: r.seq for n, r in rows.items()}
+    copies = {r.test_name: r.because_of for r in W.prune_correlated_job(spark, sf001).where("dropped").collect()}
+    assert {n: r.because_of for n, r in rows.items() if r.decision == "correlated"} == copies
+    left = [c for c in sc.kept if c not in copies]
+    assert [rows[c].decision for c in left] == ["measured"] * 2 + ["modelled"] * (len(left) - 2)
+    assert [rows[c].n_features for c in left[2:]] == list(range(2, len(left)))
+    # A test with a single value has nothing to explain, so its r2 is NULL.
+    assert all(rows[c].rmse >= 0 and (rows[c].r2 is None or rows[c].r2 <= 1) for c in left[2:])
+
+
+def test_nested_models_equal_direct_fits(spark, sf001):
+    """With enough iterations, both ways reach the same model."""
+    sc = W.screen(spark, sf001)
+    rows = sc.all_rows.withColumn("train", W.M.split_column("device_id", W.SPLIT_SEED) == "train")
+    models = {r.target: r for r in nested_models(rows, sc.kept, sweeps=500).collect()}
+    assert sorted(models) == list(range(2, len(sc.kept)))
+    for place in (2, len(sc.kept) - 1):
+        train, test = W._with_split(W._target_rows(sc, sc.kept[place], sc.kept[:place]))
+        direct = W.M.regression_metrics(W._fit_linear(train, **{**W.ELASTIC_NET, "maxIter": 500}).transform(test), "actual")
+        assert models[place].rmse == pytest.approx(direct["rmse"], rel=0.01) and models[place].r2 == pytest.approx(direct["r2"], abs=0.01)
+    assert nested_models(rows, sc.kept[:2]).count() == 0
