@@ -107,4 +107,4 @@ def nested_models(rows: DataFrame, columns: Sequence[str], train: str = "train",
         parts.append(used.mapInArrow(functools.partial(_products, targets=range(begin, end), centre=centre), PRODUCTS))
         begin = end
     sums = functools.reduce(DataFrame.union, parts).groupBy("target", "train", "cell").agg(F.sum("total").alias("total"))
-    return sums.groupBy("target").applyInPandas(functools.partial(_solve, centre=centre, reg=reg, mixing=mixing, sweeps=sweeps), MODELS)
+    return sums.groupBy("target").applyInPandas(lambda group: _solve(group, centre, reg, mixing, sweeps), MODELS)
