@@ -17,6 +17,8 @@ from quarry.operators.rowindex import global_row_index
 from quarry.session import shared_folder
 from quarry.sources.tables import read_table
 from quarry.streaming.logs import (
+    SEGMENT_ROWS,
+    SEGMENTS_PER_BATCH,
     decode_json,
     is_json_object,
     keep_changed_state,
@@ -34,7 +36,7 @@ ACCOUNT_SCHEMA = "status string, balance long"
 READING_SCHEMA = "timestamp string, device_id int, sensor_id int, value int"
 
 
-def _landed(spark: SparkSession, data_dir: str, out: str | None, label: str, max_rows: int = 10_000) -> tuple[str, str]:
+def _landed(spark: SparkSession, data_dir: str, out: str | None, label: str, max_rows: int = SEGMENT_ROWS) -> tuple[str, str]:
     """The job folder and its landed log (landed once per folder)."""
     root = out or shared_folder(spark, label)
     log = f"{root}/log"
@@ -258,7 +260,7 @@ def click_sessions_job(spark: SparkSession, data_dir: str, out: str | None = Non
     return visits(spark.read.parquet(f"{root}/clicks"), gap_seconds)
 
 
-def device_hourly_readings_job(spark: SparkSession, data_dir: str, out: str | None = None, segments_per_batch: int = 1) -> DataFrame:
+def device_hourly_readings_job(spark: SparkSession, data_dir: str, out: str | None = None, segments_per_batch: int = SEGMENTS_PER_BATCH) -> DataFrame:
     """Readings per device, sensor and hour: how many, their mean, lowest and highest value.
 
     Two streams run one after the other. The first sets unusable messages aside and drops
@@ -300,7 +302,7 @@ def topic_replay_archive_job(
 ) -> DataFrame:
     """Append the whole log to an archive in batches of at most ``max_messages``."""
     root, log = _landed(spark, data_dir, out, "replay-archive", max_rows=max_messages)
-    s = log_stream(spark, log).select("key", "value", "topic", "partition", "offset", "timestamp")
+    s = log_stream(spark, log, segments_per_batch=1).select("key", "value", "topic", "partition", "offset", "timestamp")
     run_available(s, f"{root}/archive", f"{root}/checkpoints/archive")
     return spark.read.parquet(f"{root}/archive")
 

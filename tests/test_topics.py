@@ -138,3 +138,16 @@ def test_history_begins_a_state_anew_after_its_end(spark):
     got = sorted((r.key, r.partition, r.offset, r.valid_from, r.valid_to) for r in T.state_history(messages).collect() if r.key == "k")
     assert got == [("k", 0, 1, 1, 3), ("k", 1, 0, 5, 6), ("k", 1, 1, 6, None)]
     assert T.state_history(messages).count() == 4
+
+
+@pytest.mark.parametrize("job,topic", [
+    (T.account_state_compaction_job, "account-state"),
+])
+def test_a_batch_takes_many_segments(spark, tmp_path, job, topic):
+    """Eight segments of one made-up message each, for every stream of the job."""
+    folder = made_up_log(spark, tmp_path, topic, [(b"k", b'{"number": %d, "amount": %d}' % (i, i)) for i in range(8)])
+    out = tmp_path / "out"
+    land_log_segments(spark.read.parquet(f"{folder}/topic_log.parquet"), f"{out}/log", 1)
+    job(spark, folder, out=str(out))
+    batches = {stream.name: len(list((stream / "commits").glob("[0-9]*"))) for stream in (out / "checkpoints").iterdir()}
+    assert batches and set(batches.values()) == {1}
