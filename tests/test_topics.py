@@ -144,6 +144,7 @@ def test_history_begins_a_state_anew_after_its_end(spark):
     (T.account_state_compaction_job, "account-state"),
     (T.click_sessions_job, "click-events"),
     (T.device_hourly_readings_job, "device-readings"),
+    (T.purchase_decode_stream_job, "purchases"),
 ])
 def test_a_batch_takes_many_segments(spark, tmp_path, job, topic):
     """Eight segments of one made-up message each, for every stream of the job."""
