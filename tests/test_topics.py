@@ -147,6 +147,7 @@ def test_history_begins_a_state_anew_after_its_end(spark):
     (T.purchase_decode_stream_job, "purchases"),
     (T.click_filter_stream_job, "click-events"),
     (T.click_redact_stream_job, "click-events"),
+    (T.account_state_history_job, "account-state"),
 ])
 def test_a_batch_takes_many_segments(spark, tmp_path, job, topic):
     """Eight segments of one made-up message each, for every stream of the job."""
