@@ -3,7 +3,7 @@ unknown words of a translation replaced along its alignment."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "\u0002", "\u0003"
@@ -21,10 +21,13 @@ def spans_to_iob(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy("doc_id").orderBy("_part")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     word = F.col("word")
-    depth = F.count_if(word == OPEN).over(so_far) - F.count_if(word == CLOSE).over(so_far)
+    # One running sum has the open spans in its upper and the words in its lower half, so uses of
+    # single columns read the same rows and can share their shuffle.
+    passed = F.sum(F.when(word == OPEN, F.lit(1 << 32)).when(word == CLOSE, F.lit(-(1 << 32))).otherwise(F.lit(1))).over(so_far)
+    depth = F.shiftright(passed, 32)
     tag = F.when(F.lag("word").over(order) == OPEN, "B").when(depth > 0, "I").otherwise("O")
     is_word = ~word.isin(OPEN, CLOSE)
-    pos = F.count_if(is_word).over(so_far) - 1
+    pos = passed.bitwiseAND(F.lit((1 << 32) - 1)) - 1
     return parts.select("doc_id", pos.cast("int").alias("pos"), "word", tag.alias("tag")).where(is_word)
 
 
@@ -34,11 +37,23 @@ def render_entities(words: DataFrame, predictions: DataFrame) -> DataFrame:
     ``predictions`` has a ``tag`` for each ``part`` of the word at ``pos``; that of the first
     part counts. Words tagged O, and words without a prediction, stay bare.
     """
-    first = predictions.groupBy("doc_id", "pos").agg(F.min_by("tag", "part").alias("tag"))
-    tagged = words.select("doc_id", "pos", "word").join(first, ["doc_id", "pos"], "left")
-    written = F.when(F.coalesce(F.col("tag"), F.lit("O")) == "O", F.col("word")).otherwise(F.format_string("%s[%s]", "word", "tag"))
-    parts = tagged.select("doc_id", F.struct("pos", written.alias("word")).alias("part"))
-    return parts.groupBy("doc_id").agg(F.array_join(F.sort_array(F.collect_list("part")).getField("word"), " ").alias("text"))
+    first = predictions.groupBy("doc_id", "pos").agg(F.min_by("tag", "part").alias("tag")).where("tag <> 'O'")
+    # Words and tags meet as lists of their document. Sorted together, a tag stands before its word.
+    entry = lambda is_word, text: F.sort_array(F.collect_list(F.struct("pos", F.lit(is_word).alias("is_word"), F.col(text).alias("text"))))
+    tags = first.groupBy("doc_id").agg(entry(False, "tag").alias("_tags"))
+    both = words.groupBy("doc_id").agg(entry(True, "word").alias("_words")).join(tags, "doc_id", "left")
+    merged = both.select("doc_id", F.when(F.col("_tags").isNull(), F.col("_words")).otherwise(F.sort_array(F.concat("_words", "_tags"))).alias("_all"))
+
+    def written(e: Column, i: Column) -> Column:
+        before = F.get("_all", i - 1)
+        same = before["pos"] == e["pos"]
+        # Only a second word at one position has to look for the tag.
+        tag = F.when(same & ~before["is_word"], before["text"]).when(same, F.get(F.filter("_all", lambda t: (t["pos"] == e["pos"]) & ~t["is_word"]), F.lit(0))["text"])
+        text = F.when(tag.isNull(), e["text"]).otherwise(F.format_string("%s[%s]", e["text"], tag))
+        return F.struct(e["pos"].alias("pos"), F.when(e["is_word"], text).alias("text"))
+
+    parts = F.sort_array(F.transform("_all", written))
+    return merged.select("doc_id", F.array_join(parts.getField("text"), " ").alias("text"))
 
 
 def replace_unknowns(hypotheses: DataFrame, sources: DataFrame, alignment: DataFrame, lexicon: DataFrame | None = None, unknown: str = "<unk>") -> DataFrame:

@@ -30,6 +30,16 @@ def test_first_part_names_the_word(spark):
     assert {r.doc_id: r.text for r in T.render_entities(words, predictions).collect()} == {1: "the polyposis[B] coli[I]", 2: "none"}
 
 
+def test_tags_meet_words_within_their_document(spark):
+    """Made-up words, two of them at one position; single words aren't moved to find their tags."""
+    words = spark.createDataFrame([(1, 0, "b"), (1, 0, "a"), (1, 1, "c"), (1, None, "d"), (None, 0, "e")], "doc_id long, pos int, word string")
+    predictions = spark.createDataFrame([(1, 0, 0, "B"), (1, 1, 0, None), (1, 7, 0, "I"), (None, 0, 0, "B")], "doc_id long, pos int, part int, tag string")
+    found = T.render_entities(words, predictions)
+    assert {r.doc_id: r.text for r in found.collect()} == {1: "d a[B] b[B] c", None: "e"}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join " in line and "pos" in line]
+
+
 def test_unknowns_take_aligned_words_or_entries(spark):
     schema = "id long, pos int, token string"
     hypotheses = spark.createDataFrame([(1, 0, "the"), (1, 1, "<unk>"), (1, 2, "<unk>"), (1, 3, "<unk>"), (1, 4, "<unk>"), (2, 0, None)], schema)
