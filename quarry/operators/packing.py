@@ -3,18 +3,20 @@
 Greedy packing ("add items while the block stays within a budget") looks sequential, but
 the block that starts at item ``i`` depends only on ``i``: it ends before the first item
 whose running total passes ``start_total(i) + budget``. So every item's successor is found
-at once by merging the running totals with the budgets in one sort, and the chain of
-block starts from item 0 is then followed by pointer doubling: ``log2(n)`` joins, each over
-the whole table, instead of one task walking all items.
+at once by merging the running totals with the budgets in one sort. The chain of block starts
+from item 0 is then followed in chunks of items: a first pass gives where a chain leaves each
+chunk, the few places where chains cross into a chunk are linked by pointer doubling, and a
+second pass walks each chunk from its entry.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.rowindex import global_row_index
-from quarry.session import ensure_checkpoint_dir
+from quarry.session import ensure_checkpoint_dir, ship_package
 
 
 def running_total(df: DataFrame, index_col: str, value_col: str, out: str, block: int = 1 << 16) -> DataFrame:
@@ -57,7 +59,45 @@ def greedy_block_starts(items: DataFrame, budget: int) -> DataFrame:
         F.col("k").alias("i"), F.greatest(F.col("pos") - F.col("k") - 1, F.col("k") + 1).alias("nxt")
     )
     nxt = nxt.checkpoint()
-    return reachable_from_first(nxt.select("i", F.col("nxt").alias("j")), n, n).join(nxt, "i")
+    return chain_from_first(nxt, n)
+
+
+def _exits(chunk: pa.Table) -> pa.Table:
+    """For each item of the chunk, the first item outside it that its chain comes to."""
+    chunk = chunk.sort_by("i")
+    leaves = chunk.column("nxt").to_pylist()
+    first, end = chunk.column("i")[0].as_py(), len(leaves)
+    for k in range(end - 1, -1, -1):
+        if leaves[k] - first < end:
+            leaves[k] = leaves[leaves[k] - first]
+    return pa.table({"i": chunk.column("i"), "j": pa.array(leaves, pa.int64())})
+
+
+def _walk(chunk: pa.Table) -> pa.Table:
+    """The items of the chunk that the chain from its entry comes to."""
+    chunk = chunk.sort_by("i")
+    after = chunk.column("nxt").to_pylist()
+    first, k, found = chunk.column("i")[0].as_py(), chunk.column("entry")[0].as_py(), []
+    while k - first < len(after):
+        found.append(k - first)
+        k = after[k - first]
+    return chunk.select(["i", "nxt"]).take(pa.array(found, pa.int64()))
+
+
+def chain_from_first(items: DataFrame, n: int, chunk_rows: int = 1 << 16) -> DataFrame:
+    """The rows of ``items`` (``i`` from 0 to ``n - 1``, and a greater ``nxt``) that following
+    ``nxt`` from 0 comes to."""
+    ship_package(items.sparkSession)
+    chunks = items.select(F.floor(F.col("i") / chunk_rows).alias("chunk"), "i", "nxt")
+    entries = items.sparkSession.createDataFrame([(0,)], "i bigint")
+    if n > chunk_rows:
+        exits = chunks.groupBy("chunk").applyInArrow(lambda rows: _exits(rows), "i bigint, j bigint").checkpoint()
+        # Chains that enter a chunk soon meet, so few places are left to link.
+        crossings = exits.select(F.col("j").alias("i")).distinct().unionByName(entries)
+        entries = reachable_from_first(exits.join(crossings, "i", "left_semi").checkpoint(), n, -(-n // chunk_rows))
+    # A chain enters a chunk once, so there is one row for each chunk at most.
+    entries = entries.select(F.floor(F.col("i") / chunk_rows).alias("chunk"), F.col("i").alias("entry"))
+    return chunks.join(F.broadcast(entries), "chunk").groupBy("chunk").applyInArrow(lambda rows: _walk(rows), "i bigint, nxt bigint")
 
 
 def reachable_from_first(jump: DataFrame, n: int, longest: int) -> DataFrame:

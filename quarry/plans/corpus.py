@@ -11,9 +11,11 @@ tokens, never a single-partition window.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quarry.operators.rowindex import global_row_index
 from quarry.session import shared_folder
@@ -56,12 +58,33 @@ def tokenize_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_tokens(read_table(spark, data_dir, "documents"))
 
 
+def appearance(tokens: DataFrame) -> Column:
+    """A column that orders tokens by document, then position; NULL ids come first.
+
+    For whole-number ids it is one decimal, whose minimum a hash aggregate keeps in place. The
+    minimum of a struct would sort all tokens first.
+    """
+    if not isinstance(tokens.schema["doc_id"].dataType, IntegralType):
+        return F.struct("doc_id", "pos")
+    doc = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(Decimal(-(2**63) - 1)))
+    return doc * F.lit(Decimal(2**31)) + F.col("pos")
+
+
+#: Vocabularies of up to so many words are sent to all tasks, so that tokens needn't be moved.
+SMALL_VOCABULARY = 1_000_000
+
+
+def lookup(vocab: DataFrame, nwords: int) -> DataFrame:
+    """``vocab``, which has about ``nwords`` words, as the side of a join that words are looked up in."""
+    return F.broadcast(vocab) if 0 <= nwords <= SMALL_VOCABULARY else vocab
+
+
 def build_vocabulary(tokens: DataFrame, threshold: int = -1, nwords: int = -1, pad_to: int = 8) -> DataFrame:
     """``token, id, count``: reserved symbols, then tokens by falling count (ties by first
     appearance), then fillers up to a multiple of ``pad_to``."""
     spark = tokens.sparkSession
     counted = tokens.groupBy("token").agg(
-        F.count(F.lit(1)).alias("count"), F.min(F.struct("doc_id", "pos")).alias("_first")
+        F.count(F.lit(1)).alias("count"), F.min(appearance(tokens)).alias("_first")
     )
     if threshold >= 0:
         counted = counted.where(F.col("count") >= threshold)
@@ -97,7 +120,7 @@ def vocabulary_job(spark: SparkSession, data_dir: str, threshold: int = -1, nwor
 def encode(docs: DataFrame, tokens: DataFrame, vocab: DataFrame, nwords: int, reverse: bool = False) -> DataFrame:
     """``doc_id, ids, n_tokens``: token ids in text order (or reversed), unknown tokens as unk,
     end-of-sentence appended; documents without tokens give ``[eos]``."""
-    v = vocab.select("token", "id")
+    v = lookup(vocab.select("token", "id"), nwords)
     ided = tokens.join(v, "token", "left").select("doc_id", "pos", F.coalesce(F.col("id"), F.lit(UNK_ID)).alias("id"))
     per_doc = ided.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("pos", "id"))).alias("_p"))
     ids = F.transform(F.col("_p"), lambda s: s["id"])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows
+from quarry.operators.packing import chain_from_first
 from quarry.plans import corpus as C
 
 CASES = [
@@ -98,3 +99,15 @@ def test_headlines_with_quotes_commas_and_accents(spark, tmp_path):
     (tmp_path / "ArticlesFeb.csv").write_text('id,headline\n5,"two\nlines"\n', encoding="utf-8")
     (tmp_path / "CommentsJan.csv").write_text("id,headline\n6,no\n", encoding="utf-8")
     assert sorted(map(tuple, C.load_headlines(spark, str(tmp_path)).collect())) == [(1, "élan again it's time"), (5, "two lines")]
+
+
+def test_chains_cross_chunks(spark):
+    """Made-up jumps of 1 to 7 items, followed in chunks of 10."""
+    jumps = [i + 1 + i * i % 7 for i in range(95)]
+    expected, i = [], 0
+    while i < len(jumps):
+        expected.append((i, jumps[i]))
+        i = jumps[i]
+    items = spark.createDataFrame(list(enumerate(jumps)), "i bigint, nxt bigint")
+    for chunk_rows in (10, 1000):
+        assert sorted(map(tuple, chain_from_first(items, len(jumps), chunk_rows).collect())) == expected
