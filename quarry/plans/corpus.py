@@ -142,17 +142,17 @@ def encode_job(spark: SparkSession, data_dir: str, reverse: bool = False) -> Dat
 
 
 def coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences, tokens, unknown tokens and unknown types of each language.
+
+    Equal words of a language are added up before they are looked up, so what is left to move
+    and compare are word types.
+    """
     docs = read_table(spark, data_dir, "documents")
-    tokens = word_tokens(docs)
-    vocab = build_vocabulary(tokens, nwords=ENCODE_NWORDS).select("token", F.lit(True).alias("_known"))
-    tagged = tokens.join(vocab, "token", "left").join(
-        docs.select("doc_id", "lang"), "doc_id"
-    )
+    vocab = build_vocabulary(word_tokens(docs), nwords=ENCODE_NWORDS).select("token", F.lit(True).alias("_known"))
+    types = word_tokens(docs, id_col="lang").groupBy("lang", "token").agg(F.count(F.lit(1)).alias("_n"))
     unknown = F.col("_known").isNull()
-    per_lang = tagged.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("_tokens"),
-        F.count_if(unknown).alias("unknown"),
-        F.count_distinct(F.when(unknown, F.col("token"))).alias("unknown_types"),
+    per_lang = types.join(lookup(vocab, ENCODE_NWORDS), "token", "left").groupBy("lang").agg(
+        F.sum("_n").alias("_tokens"), F.sum(F.when(unknown, F.col("_n"))).alias("unknown"), F.count_if(unknown).alias("unknown_types")
     )
     seqs = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("sequences"))
     out = seqs.join(per_lang, seqs["lang"].eqNullSafe(per_lang["lang"]), "left").select(

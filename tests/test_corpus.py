@@ -111,3 +111,13 @@ def test_chains_cross_chunks(spark):
     items = spark.createDataFrame(list(enumerate(jumps)), "i bigint, nxt bigint")
     for chunk_rows in (10, 1000):
         assert sorted(map(tuple, chain_from_first(items, len(jumps), chunk_rows).collect())) == expected
+
+
+def test_coverage_moves_no_single_tokens(spark, tmp_path):
+    """Made-up texts that repeat one word: what is shuffled are word types, not tokens."""
+    rows = [(1, "fr", "a a b"), (2, None, "a"), (3, "fr", None), (4, "en", "")]
+    spark.createDataFrame(rows, "doc_id long, lang string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = C.coverage_job(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect()), key=str) == [("en", 1, 1, 0, 0), ("fr", 2, 5, 0, 0), (None, 1, 2, 0, 0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join " in line and "doc_id" in line]
