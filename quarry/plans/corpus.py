@@ -141,6 +141,18 @@ def encode_job(spark: SparkSession, data_dir: str, reverse: bool = False) -> Dat
     return encode(docs, tokens, vocab, ENCODE_NWORDS, reverse)
 
 
+def texts_by_language(docs: DataFrame) -> DataFrame:
+    """``lang`` and ``text`` of documents, matched by id.
+
+    Where ids are unique, both stand in the same row and no text is moved. A text whose id has
+    several rows counts for the language of each, and one without an id for none.
+    """
+    ids = docs.groupBy("doc_id").count()
+    if ids.where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.select("lang", "text")
+    return docs.select("doc_id", "text").join(docs.select("doc_id", "lang"), "doc_id").select("lang", "text")
+
+
 def coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequences, tokens, unknown tokens and unknown types of each language.
 
@@ -149,7 +161,7 @@ def coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     vocab = build_vocabulary(word_tokens(docs), nwords=ENCODE_NWORDS).select("token", F.lit(True).alias("_known"))
-    types = word_tokens(docs, id_col="lang").groupBy("lang", "token").agg(F.count(F.lit(1)).alias("_n"))
+    types = word_tokens(texts_by_language(docs), id_col="lang").groupBy("lang", "token").agg(F.count(F.lit(1)).alias("_n"))
     unknown = F.col("_known").isNull()
     per_lang = types.join(lookup(vocab, ENCODE_NWORDS), "token", "left").groupBy("lang").agg(
         F.sum("_n").alias("_tokens"), F.sum(F.when(unknown, F.col("_n"))).alias("unknown"), F.count_if(unknown).alias("unknown_types")

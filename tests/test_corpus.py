@@ -121,3 +121,10 @@ def test_coverage_moves_no_single_tokens(spark, tmp_path):
     assert sorted(map(tuple, found.collect()), key=str) == [("en", 1, 1, 0, 0), ("fr", 2, 5, 0, 0), (None, 1, 2, 0, 0)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Join " in line and "doc_id" in line]
+
+
+def test_texts_with_a_shared_id_count_for_each_language(spark):
+    """Made-up documents, two of them with one id, and one without."""
+    docs = spark.createDataFrame([(1, "en", "a"), (1, "fr", "b"), (2, "en", "c"), (None, "en", "d")], "doc_id long, lang string, text string")
+    assert sorted(map(tuple, C.texts_by_language(docs).collect())) == [("en", "a"), ("en", "b"), ("en", "c"), ("fr", "a"), ("fr", "b")]
+    assert sorted(map(tuple, C.texts_by_language(docs.where("lang = 'en'")).collect())) == [("en", "a"), ("en", "c")]
