@@ -1,17 +1,13 @@
-"""Removal of strings that an earlier document has too, by the order of all their suffixes.
+"""Removal of strings that an earlier document has too, by the order of their suffixes.
 
 Texts are cut into short pieces that overlap, so that every string of the wanted length lies
-whole in a piece, and equal strings meet in one task. There, a Burrows-Wheeler transform of all
-pieces grows column by column: every round inserts one symbol of each piece and reads and
-writes the transform and the common prefix lengths in order, as files. In the finished order,
-equal strings are neighbours.
+whole in a piece, and equal strings meet in one task. There, the suffixes of all pieces are put
+in order by as many bytes as a string has, so that equal strings are neighbours.
 """
 
 from __future__ import annotations
 
 import functools
-import hashlib
-import tempfile
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -30,9 +26,8 @@ LENGTH = 50
 #: Strings meet by the smallest hash of their parts of this length.
 PART = 16
 WINDOWS = LENGTH - PART + 1
-#: Bytes that no UTF-8 text has: marks the beginning of a piece in the transform.
-BEGIN = 255
-BLOCK = 1 << 20
+#: Neighbours in the order of suffixes that are compared at once.
+BLOCK = 1 << 16
 #: Pieces that are sorted together, at least; all pieces with one anchor stay together.
 PIECES_AT_ONCE = 8_000
 NO_ID = np.iinfo(np.int64).max
@@ -87,137 +82,23 @@ def pieces_of(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return document[at[first]], at[first] - (ends - sizes)[document[at[first]]], count, anchor[first]
 
 
-class Scratch:
-    """A column of bytes in a file of the task's own, read and written in order."""
+def suffix_order(pieces: Sequence[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece and start of every suffix that holds ``length`` bytes, in the order of those bytes.
 
-    def __init__(self):
-        self.old, self.new = tempfile.TemporaryFile(), tempfile.TemporaryFile()
-
-    def blocks(self) -> Iterator[np.ndarray]:
-        self.old.seek(0)
-        while len(block := np.fromfile(self.old, np.uint8, BLOCK)):
-            yield block
-
-    def write(self, block: np.ndarray) -> None:
-        block.tofile(self.new)
-
-    def turn(self) -> None:
-        """Make what was written the column, and begin a new one."""
-        self.old, self.new = self.new, self.old
-        self.new.seek(0)
-        self.new.truncate()
-
-    def close(self) -> None:
-        self.old.close()
-        self.new.close()
-
-
-class SuffixOrder:
-    """The order of all suffixes of ``pieces``, built by inserting one symbol of each a round.
-
-    ``symbols`` holds the symbol before each suffix and ``shared`` the length of the beginning
-    that a suffix shares with the one above it. Beside the files, only figures for each piece
-    and each symbol are in memory.
+    The last array tells which suffixes begin otherwise than the one above them.
     """
-
-    def __init__(self, pieces: Sequence[bytes]):
-        self.n = self.length = len(pieces)
-        self.text = np.frombuffer(b"".join(pieces), np.uint8)
-        self.sizes = np.fromiter(map(len, pieces), np.int64, self.n)
-        self.ends = np.cumsum(self.sizes)
-        self.symbols, self.shared = Scratch(), Scratch()
-        #: Rows of the suffixes of the last round, ascending, and their pieces.
-        self.rows = self.pieces = np.arange(self.n)
-        first = self._before(self.pieces, 0)
-        self.counts = np.bincount(first, minlength=256)[:BEGIN]
-        for column, values in ((self.symbols, first), (self.shared, np.zeros(self.n, np.uint8))):
-            column.write(values)
-            column.turn()
-        for size in range(1, int(self.sizes.max()) + 1):
-            self._insert(size)
-
-    def _before(self, pieces: np.ndarray, size: int) -> np.ndarray:
-        """The symbol before the suffix of ``size`` bytes of each piece."""
-        left = self.sizes[pieces] > size
-        return np.where(left, self.text[np.where(left, self.ends[pieces] - size - 1, 0)], BEGIN).astype(np.uint8)
-
-    def _scan(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """New rows with the prefix they share: of suffixes to insert, and of those below them.
-
-        A suffix one symbol longer stands where its symbol's occurrences lead, counted from the
-        top. It shares one symbol more than the rows since that symbol's last occurrence do.
-        """
-        start = self.n + np.concatenate([[0], np.cumsum(self.counts)[:-1]])
-        seen, low, after_new = np.zeros(BEGIN, np.int64), np.full(BEGIN, 255, np.uint8), np.zeros(BEGIN, bool)
-        found, begin = [], 0
-        for symbols, shared in zip(self.symbols.blocks(), self.shared.blocks()):
-            here = slice(*np.searchsorted(self.rows, [begin, begin + len(symbols)]))
-            new = np.zeros(len(symbols), bool)
-            new[self.rows[here] - begin] = True
-            sizes = np.bincount(symbols, minlength=256)[:BEGIN]
-            kinds = np.flatnonzero(sizes)
-            last = np.cumsum(sizes)[kinds] - 1
-            first = last - sizes[kinds] + 1
-            order = np.argsort(symbols, kind="stable")[: sizes.sum()]
-            by_symbol = new[order]
-            affected = by_symbol.copy()
-            affected[1:] |= by_symbol[:-1]
-            affected[first] = by_symbol[first] | after_new[kinds]
-            at = np.flatnonzero(affected)
-            group = np.searchsorted(first, at, "right") - 1
-            kind, is_first = kinds[group], first[group] == at
-            padded = np.append(shared, np.uint8(255))
-            common = np.zeros(0, np.uint8)
-            if len(at):
-                spans = np.stack([np.where(is_first, 0, order[at - 1] + 1), order[at] + 1], axis=1).ravel()
-                common = np.minimum.reduceat(padded, spans)[::2]
-            common = np.where(is_first, np.minimum(common, low[kind]), common) + 1
-            common[is_first & (seen[kind] == 0)] = 0
-            piece = np.full(len(at), -1)
-            piece[by_symbol[at]] = self.pieces[np.searchsorted(self.rows, begin + order[at[by_symbol[at]]])]
-            found.append((start[kind] + seen[kind] + at - first[group], piece, common))
-            begin += len(symbols)
-            if begin < self.length:
-                smallest_after = np.minimum.accumulate(padded[::-1])[::-1]
-                low = np.minimum(low, smallest_after[0])
-                low[kinds] = smallest_after[order[last] + 1]
-                after_new[kinds] = by_symbol[last]
-                seen += sizes
-        rows, pieces, common = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(rows)
-        return rows[order], pieces[order], common[order].astype(np.uint8)
-
-    def _insert(self, size: int) -> None:
-        rows, pieces, common = self._scan()
-        new = pieces >= 0
-        self.rows, self.pieces = rows[new], pieces[new]
-        inserted = self._before(self.pieces, size)
-        self.counts += np.bincount(inserted, minlength=256)[:BEGIN]
-        above = self.rows - np.arange(len(self.rows))
-        begin = done = 0
-        for symbols, shared in zip(self.symbols.blocks(), self.shared.blocks()):
-            end = begin + len(symbols)
-            upto = len(above) if end == self.length else int(np.searchsorted(above, end))
-            old = np.ones(len(symbols) + upto - done, bool)
-            old[self.rows[done:upto] - begin - done] = False
-            for column, values, fresh in ((self.symbols, symbols, inserted[done:upto]), (self.shared, shared, 0)):
-                merged = np.empty(len(old), np.uint8)
-                merged[old], merged[~old] = values, fresh
-                if column is self.shared:
-                    here = slice(*np.searchsorted(rows, [begin + done, end + upto]))
-                    merged[rows[here] - begin - done] = common[here]
-                column.write(merged)
-            begin, done = end, upto
-        self.length += len(self.rows)
-        self.symbols.turn()
-        self.shared.turn()
-
-    def finish(self) -> tuple[np.ndarray, np.ndarray]:
-        """The transform and the shared lengths; the files are given up."""
-        found = tuple(np.concatenate(list(column.blocks())) for column in (self.symbols, self.shared))
-        self.symbols.close()
-        self.shared.close()
-        return found
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    counts = np.maximum(sizes - length + 1, 0)
+    piece = np.repeat(np.arange(len(pieces)), counts)
+    start = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+    text = np.frombuffer(b"".join(pieces), np.uint8)
+    suffixes = np.lib.stride_tricks.sliding_window_view(text, length)[(np.cumsum(sizes) - sizes)[piece] + start]
+    order = np.argsort(suffixes.view(f"S{length}").ravel())
+    differs = np.ones(len(order), bool)
+    for begin in range(1, len(order), BLOCK):
+        rows = suffixes[order[begin - 1 : begin + BLOCK]]
+        differs[begin : begin + BLOCK] = np.any(rows[1:] != rows[:-1], axis=1)
+    return piece[order], start[order], differs
 
 
 def first_documents(pieces: Sequence[bytes], documents: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -225,25 +106,10 @@ def first_documents(pieces: Sequence[bytes], documents: np.ndarray, length: int
 
     ``documents`` gives each piece's own. Starts without a whole string hold ``NO_ID``.
     """
-    order = SuffixOrder(pieces)
-    symbols, shared = order.finish()
-    by_symbol = np.argsort(symbols, kind="stable")[: int((symbols != BEGIN).sum())]
-    longer = np.zeros(len(symbols), np.int64)
-    longer[by_symbol] = order.n + np.arange(len(by_symbol))
-    begins = shared < length
-    owner = np.full(len(symbols), NO_ID)
-    places, row, piece = [], np.arange(order.n), np.arange(order.n)
-    for size in range(1, int(order.sizes.max()) + 1):
-        keep = symbols[row] != BEGIN
-        row, piece = longer[row[keep]], piece[keep]
-        if size >= length:
-            owner[row] = documents[piece]
-            places.append((row, piece, order.sizes[piece] - size))
-    smallest = np.minimum.reduceat(owner, np.flatnonzero(begins))
-    run = np.cumsum(begins) - 1
-    found = np.full((order.n, int(order.sizes.max()) - length + 1), NO_ID)
-    for row, piece, start in places:
-        found[piece, start] = smallest[run[row]]
+    piece, start, differs = suffix_order(pieces, length)
+    smallest = np.minimum.reduceat(documents[piece], np.flatnonzero(differs))
+    found = np.full((len(pieces), max(map(len, pieces)) - length + 1), NO_ID)
+    found[piece, start] = smallest[np.cumsum(differs) - 1]
     return found
 
 

@@ -31,6 +31,14 @@ def test_suffix_order_finds_first_documents(monkeypatch, block):
             assert row == expected + [rs.NO_ID] * (len(row) - len(expected))
 
 
+def test_suffixes_are_in_order_and_equal_ones_are_neighbours():
+    pieces = [b"abcab", b"a\x00", b"bcabc", b"abc\x00"]
+    piece, start, differs = rs.suffix_order(pieces, 3)
+    found = [pieces[p][s : s + 3] for p, s in zip(piece.tolist(), start.tolist())]
+    assert found == sorted(p[i : i + 3] for p in pieces for i in range(len(p) - 2))
+    assert differs.tolist() == [True] + [a != b for a, b in zip(found, found[1:])]
+
+
 def plain_result(rows):
     """Each row's figures by brute force; a missing id counts as the largest."""
     texts = [((t or "").encode(), rs.NO_ID if d is None else d) for d, t in rows]
