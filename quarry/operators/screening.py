@@ -64,6 +64,20 @@ def profile_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(F.col("_rows").alias("rows"), stacked.alias("p")).select("rows", "p.*")
 
 
+def distinct_values(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
+    """How many different values each of the double columns ``cols`` has, NULL not counted.
+
+    Values are counted in long form, where a row is a column's number and one value. Counting
+    all columns side by side would group by rows as wide as the table.
+    """
+    if not cols:
+        return {}
+    values = df.select(F.posexplode(F.array(*cols)).alias("column", "value")).where("value IS NOT NULL")
+    # One row per column comes back.
+    found = {r["column"]: r["count"] for r in values.distinct().groupBy("column").count().collect()}
+    return {c: found.get(i, 0) for i, c in enumerate(cols)}
+
+
 def screen_reason(profile: DataFrame) -> DataFrame:
     """Classify profiled columns: 'empty' with no value, 'constant' with one distinct value
     counting NULL as a value (so ``{5, NULL}`` is kept), else NULL (kept)."""

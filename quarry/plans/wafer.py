@@ -195,10 +195,10 @@ def assemble_features_job(spark: SparkSession, data_dir: str, label: str = "bin"
     round-trips the vectors through ``label index:value`` text."""
     sc = screen(spark, data_dir)
     target = out or shared_folder(spark, "wafer-features")
-    distinct = sc.all_rows.agg(*[F.count_distinct(c).alias(c) for c in sc.kept]).first()
+    distinct = S.distinct_values(sc.all_rows, sc.kept)
     seq = dict(sc.candidates)
     spark.createDataFrame(
-        [(c, seq[c], int(distinct[c]), int(distinct[c]) <= 4) for c in sc.kept],
+        [(c, seq[c], distinct[c], distinct[c] <= 4) for c in sc.kept],
         "test_name string, seq int, distinct_values bigint, categorical boolean",
     ).write.mode("overwrite").parquet(f"{target}/categorical")
     assembled = labelled_features(sc, label=label)

@@ -190,3 +190,9 @@ def test_nested_models_equal_direct_fits(spark, sf001):
         direct = W.M.regression_metrics(W._fit_linear(train, **{**W.ELASTIC_NET, "maxIter": 500}).transform(test), "actual")
         assert models[place].rmse == pytest.approx(direct["rmse"], rel=0.01) and models[place].r2 == pytest.approx(direct["r2"], abs=0.01)
     assert nested_models(rows, sc.kept[:2]).count() == 0
+
+
+def test_distinct_values_of_all_columns(spark):
+    rows = spark.createDataFrame([(1.0, None, 0.0), (1.0, None, -0.0), (2.0, None, 7.0), (None, None, 7.0)], "a double, b double, c double")
+    assert S.distinct_values(rows, ["c", "a", "b"]) == {"c": 2, "a": 2, "b": 0}
+    assert S.distinct_values(rows, []) == {}
