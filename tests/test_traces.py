@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import traces as T
 from quarry.operators.quantiles import tail_quantiles
+from quarry.operators.rowindex import spread_blocks
 from quarry.plans import traces as P
 
 from table_checks import assert_same_rows
@@ -156,3 +157,9 @@ def test_pulses_of_a_small_trace(spark):
     samples = _samples(spark, {"a": [3, 20, 15, 9, 40], "b": [1, 2], "c": [15, 16, 16]})
     found = sorted(tuple(r) for r in T.pulses(samples).collect())
     assert found == [("a", 1, 1, 2, 20.0, 1, 35.0), ("a", 2, 4, 1, 40.0, 4, 40.0), ("c", 1, 0, 3, 16.0, 1, 47.0)]
+
+
+def test_blocks_are_dealt_to_all_shuffle_partitions(spark):
+    rows = spark.range(1000).select(F.lit("a").alias("trace_id"), F.floor(F.col("id") / 10).alias("_blk"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread_blocks(rows, ["trace_id"]).rdd.getNumPartitions() == partitions
