@@ -163,3 +163,13 @@ def test_blocks_are_dealt_to_all_shuffle_partitions(spark):
     rows = spark.range(1000).select(F.lit("a").alias("trace_id"), F.floor(F.col("id") / 10).alias("_blk"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert spread_blocks(rows, ["trace_id"]).rdd.getNumPartitions() == partitions
+
+
+def test_pairs_number_only_the_first_traces(spark, monkeypatch):
+    lines = spark.createDataFrame([(f, i, f"{i} {i + 1}.5") for f in "abc" for i in range(3)], "source_file string, line_no int, line string")
+    numbered, trace_samples = [], T.trace_samples
+    monkeypatch.setattr(P, "load_lines", lambda spark, data_dir: lines)
+    monkeypatch.setattr(T, "trace_samples", lambda chosen: numbered.append(chosen) or trace_samples(chosen))
+    pairs = P.pair_superposition_job(spark, "", cap=2)
+    assert {(r.trace_a, r.trace_b) for r in pairs.collect()} == {(a, b) for a in "ab" for b in "ab"}
+    assert {r.source_file for r in numbered[0].collect()} == {"a", "b"}
