@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import language_codes, ngram_join, passage_quality, phrase_index, piece_lattice, token_files
@@ -127,6 +128,23 @@ def test_groups_equal_brute_force(docs, nothing):
     assert ngram_join.similar_groups(nothing).count() == 0
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark):
+    passage = " ".join(f"shared{i}" for i in range(20))
+    alike = [" ".join(f"own{d}_{i}" for i in range(200)) for d in range(30)]
+    rows = [(d, f"{text} {passage}") for d, text in enumerate(alike)] + [(100, f"{alike[3]} {passage} end"), (101, f"{alike[4]} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = docs.mapInArrow(ngram_join._sets, ngram_join.SETS)
+    nodes = {r.node: r.doc_id for r in sets.collect()}
+    for share in (0.5, 1.0):
+        kept = {nodes[r.node] for r in ngram_join.with_possible_partners(sets, share).collect()}
+        assert kept == {3, 4, 100, 101}
+    pairs = sets.alias("a").join(sets.alias("b"), F.expr("a.node < b.node")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    near = {frozenset((nodes[r.a], nodes[r.b])) for r in ngram_join.drop_distant_pairs(pairs, sets).collect()}
+    assert near == {frozenset((3, 100)), frozenset((4, 101))}
+    groups = {r.doc_id: r.component_id for r in ngram_join.similar_groups(docs).collect()}
+    assert groups == {**{d: d for d in range(30)}, 100: 3, 101: 4}
+
+
 def test_repeated_item_ids_keep_the_longest_match(spark):
     words = "a b c d e f g h i j k l m".split()
     docs = spark.createDataFrame([(1, " ".join(["x", *words, "y"]))], "doc_id long, text string")
